@@ -94,7 +94,7 @@ def variant_of(text: Column) -> Column:
 def variant_type(var: Column, field: str) -> Column:
     """JSON type name of one top-level field: null if absent, 'VOID' for JSON
     null, else e.g. 'BIGINT', 'DECIMAL(4,1)', 'DOUBLE', 'STRING', 'OBJECT<..>'."""
-    return F.schema_of_variant(F.variant_get(var, f"$.{field}"))
+    return F.schema_of_variant(F.variant_get(var, f"$.{field}", "variant"))
 
 
 def object_keys(var: Column) -> Column:
@@ -122,7 +122,7 @@ def coerced_int(var: Column, field: str) -> Column:
     return (
         F.when(t.isNull() | (t == "VOID"), F.lit(0))
         .when(_is_number(t), F.try_variant_get(var, f"$.{field}", "int"))
-        .when((t == "STRING") & F.regexp_like(as_text, F.lit(r"^-?[0-9]+$")), F.try_cast(as_text, "int"))
+        .when((t == "STRING") & F.regexp_like(as_text, F.lit(r"^-?[0-9]+$")), as_text.try_cast("int"))
     )
 
 
