@@ -91,6 +91,17 @@ def variant_of(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_variant(df, text: Column, name: str = "_v"):
+    """``df`` with the payload parsed once into column ``name``.
+
+    The parse sits in a one-row ``Generate`` (explode of a one-element
+    array), which the optimizer neither inlines into later projections nor
+    pushes filters through, so every field read below works on the one
+    parsed value instead of re-parsing the text per field.
+    """
+    return df.select("*", F.explode(F.array(variant_of(text))).alias(name))
+
+
 def variant_type(var: Column, field: str) -> Column:
     """JSON type name of one top-level field: null if absent, 'VOID' for JSON
     null, else e.g. 'BIGINT', 'DECIMAL(4,1)', 'DOUBLE', 'STRING', 'OBJECT<..>'."""
@@ -137,15 +148,14 @@ def coerced_text(var: Column, field: str) -> tuple[Column, Column]:
     return value, binds
 
 
-def strict_access_columns(text: Column) -> dict[str, Column]:
-    """Columns of the strict access parse.
+def strict_access_columns(var: Column) -> dict[str, Column]:
+    """Columns of the strict access parse of a parsed payload (VARIANT).
 
     Returns ``binds`` (the message binds to the record and has a text
     endpoint), ``time_ok`` (its time is an ISO-8601 instant), the typed fields
     and ``ts_text`` (original timestamp text).  Rows with ``binds`` false are
     dropped; rows that bind but fail ``time_ok`` are quarantined.
     """
-    var = variant_of(text)
     keys = object_keys(var)
     known = F.array(*[F.lit(k) for k in ACCESS_WIRE_FIELDS])
     status = coerced_int(var, "status")
@@ -184,13 +194,13 @@ def strict_access_columns(text: Column) -> dict[str, Column]:
 # count events and trend records
 # --------------------------------------------------------------------------
 
-def count_event_columns(text: Column) -> dict[str, Column]:
-    """Weighted count event ``{"endpoint": text, "timestamp": epoch ms, "count": int}``.
+def count_event_columns(var: Column) -> dict[str, Column]:
+    """Weighted count event ``{"endpoint": text, "timestamp": epoch ms, "count": int}``
+    from a parsed payload (VARIANT).
 
     ``ok`` is true when the message is a JSON object with a ``count`` key whose
     endpoint is text and whose timestamp and count are JSON integers.
     """
-    var = variant_of(text)
     keys = object_keys(var)
     ok = (
         keys.isNotNull()
@@ -207,14 +217,14 @@ def count_event_columns(text: Column) -> dict[str, Column]:
     }
 
 
-def trend_record_columns(text: Column) -> dict[str, Column]:
-    """Trend-result record ``{window_start, window_end, endpoint, count}``.
+def trend_record_columns(var: Column) -> dict[str, Column]:
+    """Trend-result record ``{window_start, window_end, endpoint, count}`` from
+    a parsed payload (VARIANT).
 
     ``ok`` is true for a JSON object.  Bounds are ISO-8601 instants (null if
     missing or unreadable), endpoint is text or null, count is a JSON integer
     or null (quoted numbers are null).
     """
-    var = variant_of(text)
     keys = object_keys(var)
 
     def text_field(name: str) -> Column:

@@ -23,6 +23,7 @@ from logtide.functions.json import (
     fail_fast_struct,
     is_json_object,
     strict_access_columns,
+    with_variant,
 )
 from logtide.functions.text import decode_utf8
 from logtide.functions.times import epoch_millis, millis_to_timestamp, parse_iso_timestamp
@@ -75,9 +76,9 @@ def quarantine_reasons(topic: DataFrame) -> DataFrame:
 
 
 def _strict_stage(topic: DataFrame) -> DataFrame:
-    text = decode_utf8(F.col("value"))
-    c = strict_access_columns(text)
-    return topic.select(
+    parsed = with_variant(topic.select(*POSITION, "timestamp", "value"), decode_utf8(F.col("value")))
+    c = strict_access_columns(F.col("_v"))
+    return parsed.select(
         *POSITION,
         F.col("timestamp").alias("arrival"),
         F.col("value"),
@@ -155,9 +156,10 @@ def fail_fast_events(topic: DataFrame) -> DataFrame:
 def count_events(topic: DataFrame) -> DataFrame:
     """Weighted count events sharing the access topic:
     ``partition, offset, arrival, endpoint, ts_ms, ts, count``."""
-    c = count_event_columns(decode_utf8(F.col("value")))
+    parsed = with_variant(topic.select(*POSITION, "timestamp", "value"), decode_utf8(F.col("value")))
+    c = count_event_columns(F.col("_v"))
     return (
-        topic.select(
+        parsed.select(
             *POSITION,
             F.col("timestamp").alias("arrival"),
             c["ok"].alias("_ok"),

@@ -78,7 +78,7 @@ def hop_count_sql(spark: SparkSession, base: str) -> DataFrame:
     return spark.sql(HOP_COUNT_SQL)
 
 
-def count_event_side_output(spark: SparkSession, base: str) -> DataFrame:
+def count_events_behind_watermark(spark: SparkSession, base: str) -> DataFrame:
     """Count events behind the watermark of earlier count-event arrivals."""
     counts = ev.count_events(tables.access_topic(spark, base)).withColumnRenamed("ts_ms", "t")
     marked = lt.with_watermark(counts)

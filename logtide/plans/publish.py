@@ -25,6 +25,7 @@ def run_endpoint_insights(
     serving_path: str,
     kafka: dict[str, str] | None = None,
     topic: str | None = None,
+    database_location: str | None = None,
 ) -> int:
     """Read the whole topic, compute endpoint insights once and publish them:
     replace the Parquet snapshot, replace the catalog table (creating the
@@ -38,7 +39,7 @@ def run_endpoint_insights(
     try:
         rows = result.count()
         write_snapshot(result, snapshot_path)
-        write_catalog_table(spark, result, database, table)
+        write_catalog_table(spark, result, database, table, database_location)
         ServingTable(spark, serving_path).upsert(result)
         return rows
     finally:

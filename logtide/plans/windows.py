@@ -23,6 +23,12 @@ def sliding_count(spark: SparkSession, base: str) -> DataFrame:
     return win.sliding_count(_events(spark, base))
 
 
+def sliding_count_direct(spark: SparkSession, base: str) -> DataFrame:
+    """The sliding counts with Spark's window() grouping (every event expanded
+    into its ten windows); equal to :func:`sliding_count`."""
+    return win.sliding_count_direct(_events(spark, base))
+
+
 def top_endpoints_per_window(spark: SparkSession, base: str) -> DataFrame:
     """The three busiest endpoints of each sliding 10-minute window."""
     return win.top_per_window(win.sliding_count(_events(spark, base)), 3)

@@ -15,11 +15,15 @@ def write_snapshot(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
-def write_catalog_table(spark: SparkSession, df: DataFrame, database: str, table: str) -> str:
-    """Create the database if absent and replace a managed Parquet table."""
+def write_catalog_table(
+    spark: SparkSession, df: DataFrame, database: str, table: str, database_location: str | None = None
+) -> str:
+    """Create the database if absent (optionally at a given location) and
+    replace a managed Parquet table."""
     if not (_NAME.match(database) and _NAME.match(table)):
         raise ValueError("database and table must be plain identifiers")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    where = f" LOCATION '{database_location}'" if database_location else ""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}{where}")
     name = f"{database}.{table}"
     df.write.mode("overwrite").format("parquet").saveAsTable(name)
     return name

@@ -23,6 +23,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "4")
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.sql.warehouse.dir", tempfile.mkdtemp(prefix="logtide-test-warehouse-"))
     )
     s = builder.getOrCreate()
     if not s.conf.get("spark.checkpoint.dir", None):

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import math
+import os
 from collections import defaultdict
 
 import pytest
@@ -109,14 +110,15 @@ def test_publish_snapshot_catalog_and_serving(spark, topic, dim, workdir):
     src = f"{workdir}/topic"
     topic.write.parquet(src)
     dim.write.parquet(f"{workdir}/dim")
-    args = dict(dimension_path=f"{workdir}/dim", snapshot_path=f"{workdir}/snap", database="logtide_test",
-                table="insights", serving_path=f"{workdir}/serving")
+    db = "logtide_test_" + os.path.basename(workdir).replace("-", "_")
+    args = dict(dimension_path=f"{workdir}/dim", snapshot_path=f"{workdir}/snap", database=db,
+                table="insights", serving_path=f"{workdir}/serving", database_location=f"{workdir}/warehouse")
     assert run_endpoint_insights(spark, topic_path=src, **args) == 3
     # publish again with only /login: snapshot and table are replaced, serving keeps other keys
     topic.where(F.col("offset") <= 2).write.mode("overwrite").parquet(f"{workdir}/topic2")
     assert run_endpoint_insights(spark, topic_path=f"{workdir}/topic2", **args) == 1
     assert spark.read.parquet(f"{workdir}/snap").count() == 1
-    assert spark.table("logtide_test.insights").count() == 1
+    assert spark.table(f"{db}.insights").count() == 1
     cur = {(r.row_key, r.column): r.value for r in ServingTable(spark, f"{workdir}/serving").current().collect()}
     assert {k for k, _ in cur} == {"/login", "/checkout", "/health"}
     assert cur[("/health", "cf:categoria")] == "None"
