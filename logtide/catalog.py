@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from logtide.plans import insights, lateness, serving, streams, topic, traffic, trends, windows
+from logtide.plans import insights, lateness, serving, steps, streams, topic, traffic, trends, windows
 
 JOBS = {
     "endpoint_insights": insights.endpoint_insights,
@@ -61,6 +61,42 @@ JOBS = {
     "serving_lookup": serving.serving_lookup,
     "serving_scan": serving.serving_scan,
     "upsert_serving_table": serving.upsert_serving_table,
+    "decode_payload": steps.decode_payload,
+    "require_fields": steps.require_fields,
+    "require_endpoint": steps.require_endpoint,
+    "enrich_category": steps.enrich_category,
+    "error_rate": steps.error_rate,
+    "request_count": steps.request_count,
+    "avg_response": steps.avg_response,
+    "server_errors": steps.server_errors,
+    "all_errors": steps.all_errors,
+    "last_event": steps.last_event,
+    "insight_count": steps.insight_count,
+    "sum_by_endpoint": steps.sum_by_endpoint,
+    "distinct_endpoints": steps.distinct_endpoints,
+    "total_count": steps.total_count,
+    "latest_window": steps.latest_window,
+    "latest_n": steps.latest_n,
+    "parse_iso_timestamp": steps.parse_iso_timestamp_step,
+    "event_time_millis": steps.event_time_millis,
+    "millis_to_timestamp": steps.millis_to_timestamp_step,
+    "format_window_label": steps.format_window_label,
+    "round_metric": steps.round_metric,
+    "status_flags": steps.status_flags,
+    "trend_to_json": steps.trend_to_json,
+    "event_to_json": steps.event_to_json,
+    "encode_cells": steps.encode_cells,
+    "sliding_windows": steps.sliding_windows,
+    "sliding_sum": steps.sliding_sum,
+    "mergeable_count": steps.mergeable_count,
+    "window_result": steps.window_result,
+    "route_events": steps.route_events,
+    "write_parquet_snapshot": steps.write_parquet_snapshot,
+    "write_catalog_table": steps.write_catalog_table,
+    "publish_json": steps.publish_json,
+    "publish_late_events": steps.publish_late_events,
+    "fan_out": steps.fan_out,
+    "trend_pipeline": streams.trend_stream,
     "trend_stream": streams.trend_stream,
     "scan_topic_stream": streams.scan_topic_stream,
     "streaming_endpoint_insights": streams.streaming_endpoint_insights,

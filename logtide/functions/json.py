@@ -91,15 +91,26 @@ def variant_of(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
-def with_variant(df, text: Column, name: str = "_v"):
-    """``df`` with the payload parsed once into column ``name``.
+def with_parsed(df, parsed: Column, name: str):
+    """``df`` with one parsed value added as column ``name``.
 
     The parse sits in a one-row ``Generate`` (explode of a one-element
     array), which the optimizer neither inlines into later projections nor
-    pushes filters through, so every field read below works on the one
-    parsed value instead of re-parsing the text per field.
+    pushes filters through, so every field read and filter works on the one
+    parsed value: the payload is parsed once per message, after any
+    repartitioning of the input.
     """
-    return df.select("*", F.explode(F.array(variant_of(text))).alias(name))
+    return df.select("*", F.explode(F.array(parsed)).alias(name))
+
+
+def with_access_struct(df, text: Column, name: str = "_e"):
+    """``df`` with the permissive access struct parsed once (see :func:`with_parsed`)."""
+    return with_parsed(df, access_struct(text), name)
+
+
+def with_variant(df, text: Column, name: str = "_v"):
+    """``df`` with the payload parsed once as a VARIANT (see :func:`with_parsed`)."""
+    return with_parsed(df, variant_of(text), name)
 
 
 def variant_type(var: Column, field: str) -> Column:

@@ -13,7 +13,10 @@ every row in one task.  Instead the maximum is built in three levels:
 
 The rows are shuffled once, by fine bucket; the join with the bucket table and
 the row window share that partitioning.  The result is exact and independent
-of how the input is split into files, batches or tasks.
+of how the input is split into files, batches or tasks, and of the bucket
+widths, which only trade the size of the bucket table against the rows per
+window partition: :func:`bucket_widths` picks the widest fine bucket whose
+expected row count stays under a target, from the measured arrival rate.
 """
 
 from __future__ import annotations
@@ -25,6 +28,25 @@ from pyspark.sql import functions as F
 
 ARRIVAL = ("arrival", "partition", "offset")
 
+#: Fine bucket widths to choose from (ms); each divides the coarse width.
+FINE_WIDTHS = (1, 10, 100, 1_000, 10_000, 60_000, 600_000)
+COARSE_MS = 3_600_000
+
+
+def bucket_widths(df: DataFrame, arrival_ms: Column | None = None, rows_per_bucket: int = 100_000) -> tuple[int, int]:
+    """(coarse, fine) widths in ms for :func:`prefix_max` from the row count
+    and arrival span of ``df`` (one small aggregation)."""
+    a = arrival_ms if arrival_ms is not None else F.unix_millis(F.col(ARRIVAL[0]))
+    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(a).alias("lo"), F.max(a).alias("hi")).first()
+    if row is None or not row["n"]:
+        return COARSE_MS, 1_000
+    span = max(1, int(row["hi"]) - int(row["lo"]))
+    fine = FINE_WIDTHS[0]
+    for w in FINE_WIDTHS:
+        if w * row["n"] / span <= rows_per_bucket:
+            fine = w
+    return COARSE_MS, fine
+
 
 def prefix_max(
     df: DataFrame,
@@ -32,8 +54,8 @@ def prefix_max(
     *,
     arrival_ms: Column | None = None,
     order: Sequence[str] = ARRIVAL,
-    coarse_ms: int = 3_600_000,
-    fine_ms: int = 1_000,
+    coarse_ms: int | None = None,
+    fine_ms: int | None = None,
     seed: Column | None = None,
 ) -> DataFrame:
     """Add ``max_before`` (greatest ``value`` among strictly earlier rows,
@@ -42,7 +64,12 @@ def prefix_max(
     ``arrival_ms`` is the bucketing time in milliseconds (default: the
     ``arrival`` timestamp); it must be non-decreasing along ``order``.
     ``seed`` is a maximum carried in from earlier input (for micro-batches).
+    Bucket widths default to :func:`bucket_widths` of ``df``.
     """
+    if coarse_ms is None or fine_ms is None:
+        auto_coarse, auto_fine = bucket_widths(df, arrival_ms)
+        coarse_ms = coarse_ms or auto_coarse
+        fine_ms = fine_ms or auto_fine
     if coarse_ms % fine_ms:
         raise ValueError("coarse bucket width must be a multiple of the fine width")
     a = arrival_ms if arrival_ms is not None else F.unix_millis(F.col(order[0]))

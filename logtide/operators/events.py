@@ -23,6 +23,7 @@ from logtide.functions.json import (
     fail_fast_struct,
     is_json_object,
     strict_access_columns,
+    with_access_struct,
     with_variant,
 )
 from logtide.functions.text import decode_utf8
@@ -36,11 +37,8 @@ def parsed_permissive(topic: DataFrame) -> DataFrame:
     ``partition, offset, ts, method, endpoint, status, response_ms, source_ip``.
     Null values, invalid UTF-8, truncated JSON and non-objects give no row;
     no row is dropped for nulls."""
-    text = decode_utf8(F.col("value"))
-    staged = topic.select(*POSITION, text.alias("_text"))
-    return staged.where(is_json_object(F.col("_text"))).select(
-        *POSITION, *access_columns(access_struct(F.col("_text")))
-    )
+    staged = with_access_struct(topic.select(*POSITION, decode_utf8(F.col("value")).alias("_text")), F.col("_text"))
+    return staged.where(is_json_object(F.col("_text"))).select(*POSITION, *access_columns(F.col("_e")))
 
 
 def access_events(topic: DataFrame, *, with_arrival: bool = False) -> DataFrame:
@@ -51,11 +49,11 @@ def access_events(topic: DataFrame, *, with_arrival: bool = False) -> DataFrame:
     a null endpoint or a null status are dropped; this also drops count events,
     non-objects and undecodable messages, whose fields all parse to null.
     """
-    s = access_struct(decode_utf8(F.col("value")))
-    cols = [*POSITION, *access_columns(s)]
+    parsed = with_access_struct(topic.select(*POSITION, "timestamp", "value"), decode_utf8(F.col("value")))
+    cols = [*POSITION, *access_columns(F.col("_e"))]
     if with_arrival:
         cols.append(F.col("timestamp").alias("arrival"))
-    return topic.select(*cols).where(F.col("endpoint").isNotNull() & F.col("status").isNotNull())
+    return parsed.select(*cols).where(F.col("endpoint").isNotNull() & F.col("status").isNotNull())
 
 
 def quarantine_reasons(topic: DataFrame) -> DataFrame:
@@ -63,8 +61,8 @@ def quarantine_reasons(topic: DataFrame) -> DataFrame:
     ``null_value``, ``bad_utf8``, ``not_json_object``, ``missing_endpoint``,
     ``missing_status``.  Columns ``partition, offset, payload, reason``."""
     text = decode_utf8(F.col("value"))
-    staged = topic.select(*POSITION, F.col("value"), text.alias("payload"))
-    s = access_struct(F.col("payload"))
+    staged = with_access_struct(topic.select(*POSITION, F.col("value"), text.alias("payload")), F.col("payload"))
+    s = F.col("_e")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(F.col("payload").isNull(), F.lit("bad_utf8"))
@@ -75,6 +73,13 @@ def quarantine_reasons(topic: DataFrame) -> DataFrame:
     return staged.select(*POSITION, "payload", reason.alias("reason")).where(F.col("reason").isNotNull())
 
 
+def strict_stage(topic: DataFrame) -> DataFrame:
+    """Messages that bind to the strict record, parsed once, with ``time_ok``.
+    Feed it to :func:`accepted` and :func:`quarantined` (persist it first when
+    both are needed)."""
+    return _strict_stage(topic)
+
+
 def _strict_stage(topic: DataFrame) -> DataFrame:
     parsed = with_variant(topic.select(*POSITION, "timestamp", "value"), decode_utf8(F.col("value")))
     c = strict_access_columns(F.col("_v"))
@@ -101,7 +106,12 @@ def strict_events(topic: DataFrame) -> DataFrame:
     milliseconds, truncated), ``ts`` (t as a timestamp), ``ts_text`` (original
     text), ``method, endpoint, status, response_ms, source_ip``.
     """
-    staged = _strict_stage(topic).where(F.col("time_ok"))
+    return accepted(_strict_stage(topic))
+
+
+def accepted(stage: DataFrame) -> DataFrame:
+    """Accepted rows of a :func:`strict_stage`."""
+    staged = stage.where(F.col("time_ok"))
     t = epoch_millis(F.col("_ts"))
     return staged.select(
         *POSITION,
@@ -120,7 +130,12 @@ def strict_events(topic: DataFrame) -> DataFrame:
 def strict_quarantine(topic: DataFrame) -> DataFrame:
     """Messages that bind to the strict record but whose time is not an
     ISO-8601 instant: ``partition, offset, arrival, value_text, reason``."""
-    staged = _strict_stage(topic).where(~F.col("time_ok"))
+    return quarantined(_strict_stage(topic))
+
+
+def quarantined(stage: DataFrame) -> DataFrame:
+    """Quarantined rows of a :func:`strict_stage`."""
+    staged = stage.where(~F.col("time_ok"))
     return staged.select(
         *POSITION,
         "arrival",

@@ -23,10 +23,10 @@ def _classified(spark: SparkSession, base: str) -> DataFrame:
 def parse_events_strict(spark: SparkSession, base: str) -> DataFrame:
     """Strictly parsed access events; messages with unreadable time are
     written to a quarantine table beside the run's other outputs."""
-    topic = tables.access_topic(spark, base)
+    staged = stage(spark, ev.strict_stage(tables.access_topic(spark, base)), "strict-stage")
     quarantine = scratch_dir(spark, "strict-quarantine")
-    ev.strict_quarantine(topic).write.mode("overwrite").parquet(quarantine)
-    return ev.strict_events(topic).select(*STRICT_COLUMNS)
+    ev.quarantined(staged).write.mode("overwrite").parquet(quarantine)
+    return ev.accepted(staged).select(*STRICT_COLUMNS)
 
 
 def closed_windows(spark: SparkSession, base: str) -> DataFrame:
