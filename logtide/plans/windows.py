@@ -54,3 +54,22 @@ def reduce_counts(spark: SparkSession, base: str) -> DataFrame:
 def count_event_trends(spark: SparkSession, base: str) -> DataFrame:
     """Weighted sliding sums of count events per endpoint (lateness ignored)."""
     return win.sliding_weighted_sum(ev.count_events(tables.access_topic(spark, base)))
+
+
+#: Count events (objects with a count key, text endpoint, integer timestamp
+#: and count) of the access topic (DuckDB).
+COUNT_EVENTS_SQL = """
+WITH m AS (SELECT "partition", "offset", try(decode(value)) AS s FROM access_topic),
+o AS (SELECT * FROM m WHERE s IS NOT NULL AND json_valid(s) AND json_type(s) = 'OBJECT')
+SELECT "partition", "offset", json_extract_string(s, '$.endpoint') AS endpoint,
+       epoch_ms(CAST(json_extract(s, '$.timestamp') AS BIGINT)) AS ts,
+       CAST(json_extract(s, '$.count') AS BIGINT) AS count
+FROM o
+WHERE json_exists(s, '$.count') AND json_type(s, '$.endpoint') = 'VARCHAR'
+  AND json_type(s, '$.timestamp') IN ('BIGINT', 'UBIGINT') AND json_type(s, '$.count') IN ('BIGINT', 'UBIGINT')
+"""
+
+#: Total count per endpoint over the count events (DuckDB).
+REDUCE_COUNTS_SQL = f"""
+SELECT endpoint, CAST(sum(count) AS BIGINT) AS count FROM ({COUNT_EVENTS_SQL}) GROUP BY endpoint
+"""
