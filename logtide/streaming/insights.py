@@ -2,32 +2,39 @@
 
 A stateful streaming aggregation keeps the mergeable partial metrics per
 endpoint (no watermark: a late event still updates its endpoint).  In update
-mode each micro-batch carries the endpoints that changed; ``foreachBatch``
-merges them into a versioned result table keyed by batch id (a replayed
-batch rewrites its own version) and upserts their serving rows.
+mode each micro-batch carries only the endpoints that changed, with their
+full running partials; ``foreachBatch`` appends them to a result log as
+batch ``<batch id>`` (a replayed batch rewrites its own folder) and upserts
+their serving rows.  The current result is the newest row of each endpoint,
+so a batch costs the size of the change, not of the table.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from logtide.operators import events as ev
 from logtide.operators import insights as ins
 from logtide.plans.incremental import PARTIALS
-from logtide.sinks import versioned
+from logtide.sinks import cell_log
 from logtide.sinks.serving import ServingTable
 from logtide.sources.topic import read_topic_stream
 
 
+RESULT = StructType(PARTIALS.fields + [StructField("batch", LongType())])
+
+
 def _apply_batch(spark: SparkSession, result_path: str, serving_path: str | None, dim: DataFrame):
     def apply(changed: DataFrame, batch_id: int) -> None:
-        changed = changed.select(*PARTIALS.fieldNames())
-        old, _ = versioned.read_latest(spark, result_path, PARTIALS, below=batch_id + 1)
-        merged = old.join(changed.select("endpoint"), "endpoint", "left_anti").unionByName(changed)
-        versioned.write_next(merged, result_path, batch_id + 1)
-        if serving_path is not None:
-            ServingTable(spark, serving_path).upsert(ins.finish_insights(changed, dim))
+        changed = changed.select(*PARTIALS.fieldNames()).persist()
+        try:
+            cell_log.append(changed.withColumn("batch", F.lit(batch_id).cast("long")), result_path, batch_id)
+            if serving_path is not None:
+                ServingTable(spark, serving_path).upsert(ins.finish_insights(changed, dim), batch=batch_id)
+        finally:
+            changed.unpersist()
 
     return apply
 
@@ -62,6 +69,9 @@ def start_streaming_insights(
 
 
 def current_insights(spark: SparkSession, result_path: str, dim: DataFrame) -> DataFrame:
-    """The maintained result: one row per endpoint seen so far."""
-    partials, _ = versioned.read_latest(spark, result_path, PARTIALS)
-    return ins.finish_insights(partials.where(F.col("endpoint").isNotNull()), dim)
+    """The maintained result: one row per endpoint seen so far (its newest
+    partials), with the final metrics."""
+    log = cell_log.read(spark, result_path, RESULT)
+    cols = [c for c in PARTIALS.fieldNames() if c != "endpoint"]
+    newest = log.groupBy("endpoint").agg(F.max_by(F.struct(*cols), "batch").alias("p")).select("endpoint", "p.*")
+    return ins.finish_insights(newest.where(F.col("endpoint").isNotNull()), dim)
