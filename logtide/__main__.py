@@ -43,7 +43,7 @@ def cmd_trends(args) -> int:
     from logtide.streaming.trends import TrendOutputs, start_trend_stream
 
     spark = _session("trends")
-    out = TrendOutputs(base=args.out, kafka=_kafka(args))
+    out = TrendOutputs(base=args.out, result_topic=args.result_topic, late_topic=args.late_topic, kafka=_kafka(args))
     q = start_trend_stream(
         spark, out, checkpoint=args.checkpoint, source_path=args.topic, kafka=_kafka(args), topic=args.kafka_topic,
         starting_offsets=args.starting_offsets, available_now=args.once,
@@ -92,6 +92,8 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("--out", required=True)
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--starting-offsets", default="latest")
+    s.add_argument("--result-topic", default="trend-topics-result")
+    s.add_argument("--late-topic", default="trend-topics-late-events")
     s.add_argument("--once", action="store_true", help="process what is available, then stop")
     s.set_defaults(fn=cmd_trends)
 

@@ -71,11 +71,17 @@ GROUP BY w.start, w.end, endpoint
 """
 
 
-def hop_count_sql(spark: SparkSession, base: str) -> DataFrame:
-    """The trend count as one SQL statement over the watermarked event view."""
+def hop_count_sql(spark: SparkSession, base: str, print_rows: int = 20) -> DataFrame:
+    """The trend count as one SQL statement over the watermarked event view,
+    printed to the console (first ``print_rows`` rows, newest windows first)."""
+    from logtide.sinks.console import show
+
     strict = stage(spark, ev.strict_events(tables.access_topic(spark, base)), "strict-events")
     lt.with_watermark(strict).createOrReplaceTempView("watermarked_events")
-    return spark.sql(HOP_COUNT_SQL)
+    counts = stage(spark, spark.sql(HOP_COUNT_SQL), "hop-counts")
+    if print_rows:
+        show(counts.orderBy(F.col("window_end").desc(), "endpoint"), print_rows)
+    return counts
 
 
 def count_events_behind_watermark(spark: SparkSession, base: str) -> DataFrame:

@@ -165,3 +165,13 @@ def test_trend_records(spark):
     assert rows[0]["count"] == 3 and rows[0].window_end.minute == 10
     assert rows[1]["count"] is None
     assert rows[2].endpoint is None
+
+
+def test_accepted_plus_quarantined_is_everything(spark):
+    from .conftest import data_dir
+
+    topic = spark.read.parquet(f"{data_dir('sf0.001')}/access_topic.parquet")
+    accepted = ev.access_events(topic).select("partition", "offset")
+    rejected = ev.quarantine_reasons(topic).select("partition", "offset")
+    assert accepted.intersect(rejected).count() == 0
+    assert accepted.count() + rejected.count() == topic.count()
