@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtide.functions.text import decode_utf8
@@ -120,11 +120,6 @@ def first_messages(df: DataFrame, n: int = 5) -> DataFrame:
     if n < 1:
         raise ValueError("n must be at least 1")
     top = decoded(df).orderBy(*ARRIVAL_ORDER).limit(n)
-    w = F.row_number().over(_single_order(*ARRIVAL_ORDER))
+    # n rows: numbering them in one partition is free
+    w = F.row_number().over(Window.orderBy(*ARRIVAL_ORDER))
     return top.select(w.cast("int").alias("position"), "partition", "offset", "payload")
-
-
-def _single_order(*cols):
-    from pyspark.sql import Window
-
-    return Window.orderBy(*cols)
