@@ -1,11 +1,14 @@
 """Incremental endpoint insights: each run reads only the offsets not yet
-read and merges them into stored partial metrics.
+read and adds their partial metrics to the stored ones.
 
-State is a versioned folder; each version holds the merged partials and the
-last offset read per partition, committed together by one ``_SUCCESS``
-marker written after both.  A run that fails before the marker leaves no
-trace a reader would see, and repeating it rewrites the same version; a run
-that committed is never re-read, so every message is counted exactly once.
+Partial metrics (counts, sums, maxima) are additive, so a run appends only
+its own delta: a folder ``batch=<n>`` with the partials of the new messages
+and the last offset read per partition, committed together by one
+``_SUCCESS`` marker written after both.  A run that fails before the marker
+leaves nothing a reader sees, and repeating it rewrites the same batch; a
+committed batch is never re-read, so every message is counted exactly once.
+A run costs the size of the new data; reading the result merges the
+committed deltas in one aggregation.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import types as T
 from logtide.config import use_utc
 from logtide.operators import events as ev
 from logtide.operators import insights as ins
-from logtide.sinks import fs, versioned
+from logtide.sinks import cell_log, fs
 
 PARTIALS = T.StructType(
     [
@@ -34,44 +37,43 @@ OFFSETS = T.StructType([T.StructField("partition", T.IntegerType()), T.StructFie
 
 
 class IncrementalInsights:
-    """Stored partial insights plus read positions, under ``path``."""
+    """Stored partial-insight deltas plus read positions, under ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _latest(self) -> tuple[DataFrame, DataFrame, int]:
-        vs = versioned.versions(self.spark, self.path)
-        if not vs:
-            empty = self.spark.createDataFrame
-            return empty([], PARTIALS), empty([], OFFSETS), 0
-        base = versioned.version_path(self.path, vs[-1])
-        r = self.spark.read
-        return r.schema(PARTIALS).parquet(f"{base}/partials"), r.schema(OFFSETS).parquet(f"{base}/offsets"), vs[-1]
+    def _committed(self) -> list[int]:
+        return cell_log.batches(self.spark, self.path)
+
+    def _read(self, part: str, schema) -> DataFrame:
+        done = self._committed()
+        if not done:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*[f"{cell_log.batch_path(self.path, b)}/{part}" for b in done])
+
+    def offsets(self) -> DataFrame:
+        """Last offset read per partition over all committed runs."""
+        return self._read("offsets", OFFSETS).groupBy("partition").agg(F.max("offset").alias("offset"))
 
     def run(self, topic: DataFrame) -> int:
         """Fold the messages of ``topic`` above the recorded offsets into the
-        stored partials; returns the committed version."""
+        store; returns the committed batch number."""
         use_utc(self.spark)
-        old_partials, old_offsets, version = self._latest()
-        floor = old_offsets.select("partition", F.col("offset").alias("_floor"))
+        done = self._committed()
+        batch = (done[-1] + 1) if done else 0
+        floor = self.offsets().select("partition", F.col("offset").alias("_floor"))
         fresh = topic.join(F.broadcast(floor), "partition", "left").where(
             F.col("_floor").isNull() | (F.col("offset") > F.col("_floor"))
         )
-        fresh_partials = ins.partials(ev.access_events(fresh))
-        merged = ins.merge_partials(old_partials, fresh_partials)
-        offsets = (
-            fresh.groupBy("partition").agg(F.max("offset").alias("offset"))
-            .unionByName(old_offsets)
-            .groupBy("partition").agg(F.max("offset").alias("offset"))
+        target = cell_log.batch_path(self.path, batch)
+        ins.partials(ev.access_events(fresh)).write.mode("overwrite").parquet(f"{target}/partials")
+        fresh.groupBy("partition").agg(F.max("offset").alias("offset")).write.mode("overwrite").parquet(
+            f"{target}/offsets"
         )
-        target = versioned.version_path(self.path, version + 1)
-        merged.write.mode("overwrite").parquet(f"{target}/partials")
-        offsets.write.mode("overwrite").parquet(f"{target}/offsets")
         fs.write_text(self.spark, f"{target}/_SUCCESS", "")
-        return version + 1
+        return batch
 
     def insights(self, dim: DataFrame) -> DataFrame:
         """Endpoint insights of everything read so far."""
-        partials, _, _ = self._latest()
-        return ins.finish_insights(partials, dim)
+        return ins.finish_insights(ins.merge_partials(self._read("partials", PARTIALS)), dim)
