@@ -1,4 +1,4 @@
-"""Plain-Python reference computations used to check the Spark jobs on small inputs."""
+"""Plain-Python computations used to check the Spark jobs on small inputs."""
 
 from __future__ import annotations
 
