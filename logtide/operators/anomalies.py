@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from logtide.functions.times import minutes_to_timestamp
 from logtide.operators.windows import minute_panes
+from logtide.sinks.staging import stage
 from logtide.sources.dimension import join_side
 
 
@@ -70,7 +71,8 @@ def traffic_anomalies(
     (computed exactly in decimals).
     """
     known = events.join(join_side(dim.select("endpoint")), "endpoint", "left_semi")
-    panes = minute_panes(known)
+    # the rollup is staged once: the span and the baseline both read it
+    panes = stage(spark, minute_panes(known), "anomaly-panes")
     span = _span(panes, "minute")
     if span is None:
         return panes.select(
@@ -102,7 +104,7 @@ def traffic_anomalies(
     )
 
 
-def request_forecast(events: DataFrame, alpha: float = 0.3) -> DataFrame:
+def request_forecast(spark: SparkSession, events: DataFrame, alpha: float = 0.3) -> DataFrame:
     """Forecast of each endpoint's requests in the hour after the last event hour.
 
     Model: exponentially weighted level of the hourly counts (weights
@@ -115,6 +117,8 @@ def request_forecast(events: DataFrame, alpha: float = 0.3) -> DataFrame:
     hourly = timed.groupBy("endpoint", F.floor(F.unix_seconds("ts") / 3600).cast("long").alias("h")).agg(
         F.count(F.lit(1)).alias("x")
     )
+    # the rollup is staged once: the span and the model both read it
+    hourly = stage(spark, hourly, "forecast-hourly")
     span = _span(hourly, "h")
     if span is None:
         return hourly.select(

@@ -86,7 +86,7 @@ def hop_count_sql(spark: SparkSession, base: str, print_rows: int = 20) -> DataF
 
 def count_events_behind_watermark(spark: SparkSession, base: str) -> DataFrame:
     """Count events behind the watermark of earlier count-event arrivals."""
-    counts = ev.count_events(tables.access_topic(spark, base)).withColumnRenamed("ts_ms", "t")
+    counts = stage(spark, ev.count_events(tables.access_topic(spark, base)).withColumnRenamed("ts_ms", "t"), "count-events")
     marked = lt.with_watermark(counts)
     return marked.where(F.col("t") < F.col("max_before") - F.lit(30001)).select(
         "partition", "offset", "endpoint", "ts", "count"

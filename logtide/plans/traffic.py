@@ -83,4 +83,4 @@ def traffic_anomalies(spark: SparkSession, base: str) -> DataFrame:
 
 def request_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Each endpoint's forecast request count for the next event-time hour."""
-    return an.request_forecast(_events(spark, base))
+    return an.request_forecast(spark, _events(spark, base))
