@@ -28,6 +28,7 @@ def read_topic(
     kafka: dict[str, str] | None = None,
     topic: str | None = None,
     offset_floor: DataFrame | None = None,
+    min_partitions: int | None = None,
 ) -> DataFrame:
     """Every message of a topic, earliest to latest offset.
 
@@ -35,11 +36,14 @@ def read_topic(
     options (``kafka.bootstrap.servers`` ...) and ``topic`` the topic name.
     ``offset_floor`` (columns ``partition, offset``) keeps only messages above
     the recorded offset of their partition, for incremental runs.
+    ``min_partitions`` splits large Kafka partitions into more read tasks.
     """
     if kafka is not None:
         reader = spark.read.format("kafka").options(**kafka)
         if topic:
             reader = reader.option("subscribe", topic)
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
         df = reader.option("startingOffsets", "earliest").option("endingOffsets", "latest").load()
     else:
         df = spark.read.schema(TOPIC).parquet(path)
@@ -82,18 +86,23 @@ def read_topic_stream(
     topic: str | None = None,
     starting_offsets: str = "latest",
     max_files_per_trigger: int | None = None,
+    max_offsets_per_trigger: int | None = None,
 ) -> DataFrame:
     """Unbounded read of a topic.
 
     With Kafka the starting position is ``starting_offsets`` (default latest,
     as the trend job subscribes); read positions are tracked in the query's
     checkpoint.  The Parquet stand-in is a folder of immutable files, each
-    read once; it always starts from the first file.
+    read once; it always starts from the first file.  A micro-batch is
+    bounded by ``max_offsets_per_trigger`` (Kafka) or
+    ``max_files_per_trigger`` (files).
     """
     if kafka is not None:
         reader = spark.readStream.format("kafka").options(**kafka)
         if topic:
             reader = reader.option("subscribe", topic)
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         return reader.option("startingOffsets", starting_offsets).load()
     reader = spark.readStream.schema(TOPIC)
     if max_files_per_trigger:
