@@ -147,3 +147,34 @@ def test_first_messages_order(spark):
                            ("b", 1, 4, ts("2024-01-01 00:00:00")), (b"\xff", 0, 10, ts("2024-01-01 00:00:02"))])
     got = [(r.position, r.payload) for r in first_messages(t, 4).collect()]
     assert got == [(1, "a"), (2, "b"), (3, "c"), (4, None)]
+
+
+def test_streaming_insights_restart(spark, small, workdir):
+    # half of the files arrive, the stream stops; the rest arrive and it restarts
+    import glob
+    import shutil
+    import time
+
+    topic, dim = small
+    parts = f"{workdir}/parts"
+    topic.repartition(4, "partition").write.parquet(parts)
+    files = sorted(glob.glob(f"{parts}/*.parquet"))
+    src = f"{workdir}/topic"
+    os.makedirs(src)
+
+    def arrive(fs):
+        for f in fs:
+            shutil.copy(f, src)
+            time.sleep(0.05)
+
+    def run():
+        si.start_streaming_insights(spark, dim=dim, result_path=f"{workdir}/res", checkpoint=f"{workdir}/ck",
+                                    serving_path=f"{workdir}/serving", source_path=src, available_now=True,
+                                    max_files_per_trigger=1).awaitTermination()
+
+    arrive(files[:2])
+    run()
+    arrive(files[2:])
+    run()
+    full = ins.endpoint_insights(ev.access_events(topic), dim)
+    assert _same(si.current_insights(spark, f"{workdir}/res", dim), full)
