@@ -5,7 +5,9 @@ A log is a folder of ``batch=<n>`` sub-folders.  A batch counts once its
 readers see whole batches only; rewriting a batch replaces it, which makes a
 replayed micro-batch idempotent.  Appending costs the size of the batch, not
 of the table: the current value of a key is the newest version among all
-batches, resolved by one aggregation at read time.
+batches, resolved by one aggregation at read time.  Compaction writes the current
+rows as a new batch marked as a base; readers then start from the newest
+base, so the cost of a read stays bounded by the table, not its history.
 """
 
 from __future__ import annotations
@@ -36,9 +38,24 @@ def append(df: DataFrame, path: str, batch: int) -> None:
     df.write.mode("overwrite").parquet(batch_path(path, batch))
 
 
-def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All committed batches (empty when the log does not exist)."""
+BASE_MARKER = "_BASE"
+
+
+def live_batches(spark: SparkSession, path: str) -> list[int]:
+    """Committed batches from the newest compacted base onward."""
     done = batches(spark, path)
+    bases = [b for b in done if fs.exists(spark, f"{batch_path(path, b)}/{BASE_MARKER}")]
+    return [b for b in done if not bases or b >= bases[-1]]
+
+
+def mark_base(spark: SparkSession, path: str, batch: int) -> None:
+    """Declare a committed batch a full snapshot: readers skip older batches."""
+    fs.write_text(spark, f"{batch_path(path, batch)}/{BASE_MARKER}", "")
+
+
+def read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """All live committed batches (empty when the log does not exist)."""
+    done = live_batches(spark, path)
     if not done:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*[batch_path(path, b) for b in done])

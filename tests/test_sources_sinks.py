@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logtide.operators import events as ev
 from logtide.operators import insights as ins
 from logtide.plans.incremental import IncrementalInsights
+from logtide.sinks import cell_log
 from logtide.sinks.serving import ServingTable, insight_cells, merge_cells
 from logtide.sources import results_csv
 from logtide.sources import serving as sv
@@ -70,6 +71,11 @@ def test_upsert_is_idempotent(spark, small, workdir):
     first = table.current().select("row_key", "column", "value")
     table.upsert(result)
     assert _same(first, table.current().select("row_key", "column", "value"))
+    base = table.compact()
+    assert _same(first, table.current().select("row_key", "column", "value"))
+    table.upsert(result.limit(1))
+    assert _same(first, table.current().select("row_key", "column", "value"))
+    assert cell_log.live_batches(spark, f"{workdir}/serving")[0] == base
     other = spark.createDataFrame([("/retired", "cf:erros_5xx", "7")], "row_key string, column string, value string")
     merged = merge_cells(other, insight_cells(result))
     assert merged.where(F.col("row_key") == "/retired").count() == 1
