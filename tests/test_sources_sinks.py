@@ -184,3 +184,30 @@ def test_streaming_insights_restart(spark, small, workdir):
     run()
     full = ins.endpoint_insights(ev.access_events(topic), dim)
     assert _same(si.current_insights(spark, f"{workdir}/res", dim), full)
+
+
+def test_ingest_raw_text_files(spark, workdir):
+    # made-up rotated log files: a blank line, noise, a cut-off last line
+    root = f"{workdir}/logs"
+    files = {
+        "web-1/var/log/shop/access-20260504T00.log": '{"endpoint": "/x", "status": 200}\n\n-\n',
+        "web-1/var/log/shop/access-20260504T01.log": '{"endpoint": "/y"}\n{"endpoint": "/z", "sta',
+        "web-2/var/log/shop/access-20260504T00.log": "café line\n",
+    }
+    for rel, text in files.items():
+        os.makedirs(os.path.dirname(f"{root}/{rel}"), exist_ok=True)
+        with open(f"{root}/{rel}", "w", encoding="utf-8") as fh:
+            fh.write(text)
+    for _ in range(2):
+        ingest.start_text_ingest(spark, root=root, checkpoint=f"{workdir}/ck", sink_path=f"{workdir}/out",
+                                 available_now=True).awaitTermination()
+    got = sorted((r.host, r.file, r.line_no, bytes(r.value).decode("utf-8"))
+                 for r in ingest.read_forwarded(spark, f"{workdir}/out").collect())
+    assert got == [
+        ("web-1", "/var/log/shop/access-20260504T00.log", 1, '{"endpoint": "/x", "status": 200}'),
+        ("web-1", "/var/log/shop/access-20260504T00.log", 2, ""),
+        ("web-1", "/var/log/shop/access-20260504T00.log", 3, "-"),
+        ("web-1", "/var/log/shop/access-20260504T01.log", 1, '{"endpoint": "/y"}'),
+        ("web-1", "/var/log/shop/access-20260504T01.log", 2, '{"endpoint": "/z", "sta'),
+        ("web-2", "/var/log/shop/access-20260504T00.log", 1, "café line"),
+    ]
