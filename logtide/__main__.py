@@ -53,13 +53,15 @@ def cmd_trends(args) -> int:
 
 
 def cmd_ingest(args) -> int:
-    from logtide.streaming.ingest import start_ingest
+    from logtide.streaming.ingest import start_ingest, start_text_ingest
 
     spark = _session("ingest")
-    q = start_ingest(
-        spark, source_path=args.logs, checkpoint=args.checkpoint, sink_path=args.out, kafka=_kafka(args),
-        topic=args.kafka_topic or "web-access", available_now=args.once,
-    )
+    common = dict(checkpoint=args.checkpoint, sink_path=args.out, kafka=_kafka(args),
+                  topic=args.kafka_topic or "web-access", available_now=args.once)
+    if args.text:
+        q = start_text_ingest(spark, root=args.logs, **common)
+    else:
+        q = start_ingest(spark, source_path=args.logs, **common)
     q.awaitTermination()
     return 0
 
@@ -99,6 +101,7 @@ def main(argv: list[str] | None = None) -> int:
 
     s = sub.add_parser("ingest", help="forward rotated log files to the access topic")
     s.add_argument("--logs", required=True)
+    s.add_argument("--text", action="store_true", help="raw text files under <logs>/<host>/... instead of line files")
     s.add_argument("--out")
     s.add_argument("--checkpoint", required=True)
     s.add_argument("--kafka-bootstrap")
