@@ -71,3 +71,18 @@ def test_watermark_has_no_window_over_all_events(spark, base):
     assert over_rows and all("_fine" in line.split("windowspecdefinition(")[1] for line in over_rows)
     # every other window runs over a bucket table (fine or coarse maxima)
     assert all("_fmax" in line or "_cmax" in line for line in windows_ if line not in over_rows)
+
+
+STREAMING = {"trend_stream", "trend_pipeline", "scan_topic_stream", "streaming_endpoint_insights"}
+
+
+def test_no_python_udfs_in_any_job(spark, base):
+    from logtide.catalog import JOBS
+
+    for name, job in JOBS.items():
+        if name in STREAMING or name in ("parse_events_failfast", "client_behaviour_clusters"):
+            continue
+        p = plan_of(job(spark, base))
+        assert "EvalPython" not in p, name
+        if name != "heavy_hitter_clients":
+            assert "MapInPandas" not in p and "FlatMapGroupsInPandas" not in p, name
