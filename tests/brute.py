@@ -71,3 +71,122 @@ def sessions(events, gap_ms=30 * 60 * 1000):
             cur[3].add(ep)
         out.add((ip, cur[0], cur[1], cur[2], len(cur[3])))
     return out
+
+
+def permissive_parse(value: bytes | None):
+    """Plain-Python permissive reading of one access message: None when the
+    message is not a JSON object, else the typed fields."""
+    import datetime as dt
+    import json
+    import re
+
+    if value is None:
+        return None
+    try:
+        text = bytes(value).decode("utf-8")
+    except UnicodeDecodeError:
+        return None
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        if "'" in text and '"' not in text:  # single-quoted object
+            try:
+                obj = json.loads(text.replace("'", '"'))
+            except ValueError:
+                return None
+        else:
+            return None
+    if not isinstance(obj, dict):
+        return None
+
+    def as_int(v):
+        if isinstance(v, int) and not isinstance(v, bool) and -(2**31) <= v < 2**31:
+            return v
+        return None
+
+    def as_text(v):
+        if v is None:
+            return None
+        return v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+
+    ts = obj.get("timestamp")
+    t = None
+    if isinstance(ts, str) and re.fullmatch(
+        r"\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}(:\d{2}(\.\d{1,6})?)?(Z|[+-]\d{2}:\d{2})?)?", ts
+    ):
+        try:
+            parsed = dt.datetime.fromisoformat(ts.replace("Z", "+00:00"))
+            if parsed.tzinfo is None:
+                parsed = parsed.replace(tzinfo=dt.timezone.utc)
+            t = parsed.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        except ValueError:
+            t = None
+    return (t, as_text(obj.get("metodo")), as_text(obj.get("endpoint")), as_int(obj.get("status")),
+            as_int(obj.get("tempo_resposta_ms")), as_text(obj.get("ip_origem")))
+
+
+WIRE = {"timestamp", "metodo", "endpoint", "status", "tempo_resposta_ms", "ip_origem"}
+
+
+def strict_parse(value: bytes | None):
+    """Plain-Python strict reading: ('drop', None), ('quarantine', None) or
+    ('ok', (t_ms, method, endpoint, status, latency, ip, ts_text))."""
+    import datetime as dt
+    import json
+    import math
+    import re
+
+    if value is None:
+        return "drop", None
+    try:
+        obj = json.loads(bytes(value).decode("utf-8"))
+    except (UnicodeDecodeError, ValueError):
+        return "drop", None
+    if not isinstance(obj, dict) or set(obj) - WIRE:
+        return "drop", None
+
+    def as_int(v):
+        if v is None:
+            return 0
+        if isinstance(v, bool):
+            raise ValueError
+        if isinstance(v, int):
+            n = v
+        elif isinstance(v, float):
+            n = math.trunc(v)
+        elif isinstance(v, str) and re.fullmatch(r"-?[0-9]+", v):
+            n = int(v)
+        else:
+            raise ValueError
+        if not -(2**31) <= n < 2**31:
+            raise ValueError
+        return n
+
+    def as_text(v):
+        if isinstance(v, (dict, list)):
+            raise ValueError
+        if v is None or isinstance(v, str):
+            return v
+        return json.dumps(v)
+
+    try:
+        status, latency = as_int(obj.get("status")), as_int(obj.get("tempo_resposta_ms"))
+        method, ip, ts_text = as_text(obj.get("metodo")), as_text(obj.get("ip_origem")), as_text(obj.get("timestamp"))
+    except ValueError:
+        return "drop", None
+    endpoint = obj.get("endpoint")
+    if not isinstance(endpoint, str):
+        return "drop", None
+    ts = obj.get("timestamp")
+    if not isinstance(ts, str) or not re.fullmatch(
+        r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:\d{2})", ts
+    ):
+        return "quarantine", None
+    frac = re.search(r"\.(\d+)", ts)
+    base = re.sub(r"\.\d+", "", ts).replace("Z", "+00:00")
+    try:
+        when = dt.datetime.fromisoformat(base)
+    except ValueError:
+        return "quarantine", None
+    ms = int(when.timestamp()) * 1000 + (int((frac.group(1) + "000")[:3]) if frac else 0)
+    return "ok", (ms, method, endpoint, status, latency, ip, ts_text)

@@ -175,3 +175,48 @@ def test_accepted_plus_quarantined_is_everything(spark):
     rejected = ev.quarantine_reasons(topic).select("partition", "offset")
     assert accepted.intersect(rejected).count() == 0
     assert accepted.count() + rejected.count() == topic.count()
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_permissive_parse_matches_python(spark, folder):
+    import os
+
+    from . import brute
+    from .conftest import data_dir
+
+    base = data_dir(folder) if folder != "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    topic = spark.read.parquet(f"{base}/access_topic.parquet")
+    exp = {}
+    for r in topic.select("partition", "offset", "value").collect():
+        p = brute.permissive_parse(r.value)
+        if p is not None:
+            exp[(r.partition, r.offset)] = p
+    got = {(r.partition, r.offset): (r.ts, r.method, r.endpoint, r.status, r.response_ms, r.source_ip)
+           for r in ev.parsed_permissive(topic).collect()}
+    assert set(got) == set(exp)
+    diff = [(k, got[k], exp[k]) for k in got if got[k] != exp[k]]
+    assert not diff, diff[:5]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_strict_parse_matches_python(spark, folder):
+    import os
+
+    from . import brute
+    from .conftest import data_dir
+
+    base = data_dir(folder) if folder != "odd" else os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    topic = spark.read.parquet(f"{base}/access_topic.parquet")
+    ok, quarantined = {}, set()
+    for r in topic.select("partition", "offset", "value").collect():
+        kind, fields = brute.strict_parse(r.value)
+        if kind == "ok":
+            ok[(r.partition, r.offset)] = fields
+        elif kind == "quarantine":
+            quarantined.add((r.partition, r.offset))
+    got = {(r.partition, r.offset): (r.t, r.method, r.endpoint, r.status, r.response_ms, r.source_ip, r.ts_text)
+           for r in ev.strict_events(topic).collect()}
+    assert set(got) == set(ok)
+    diff = [(k, got[k], ok[k]) for k in got if got[k] != ok[k]]
+    assert not diff, diff[:5]
+    assert {(r.partition, r.offset) for r in ev.strict_quarantine(topic).collect()} == quarantined
