@@ -220,3 +220,30 @@ def test_strict_parse_matches_python(spark, folder):
     diff = [(k, got[k], ok[k]) for k in got if got[k] != ok[k]]
     assert not diff, diff[:5]
     assert {(r.partition, r.offset) for r in ev.strict_quarantine(topic).collect()} == quarantined
+
+
+def test_log_line_quality_matches_python(spark):
+    from collections import defaultdict
+
+    from logtide.operators.quality import log_line_quality
+
+    from . import brute
+    from .conftest import data_dir
+
+    lines = spark.read.parquet(f"{data_dir('sf0.001')}/log_lines.parquet")
+    exp = defaultdict(lambda: [0, 0, 0, 0, None])
+    for r in lines.collect():
+        e = exp[(r.host, r.file)]
+        e[0] += 1
+        p = brute.permissive_parse(r.line.encode("utf-8"))
+        if r.line.strip() == "":
+            e[1] += 1
+        elif p is None:
+            e[2] += 1
+        if p is not None and p[2] is not None and p[3] is not None:
+            e[3] += 1
+            if p[0] is not None and (e[4] is None or p[0] > e[4]):
+                e[4] = p[0]
+    got = {(r.host, r.file): [r.lines, r.blank, r.not_json, r.access_events, r.last_event]
+           for r in log_line_quality(lines).collect()}
+    assert got == {k: v for k, v in exp.items()}
