@@ -27,6 +27,7 @@ JOBS = {
     "watermark": lateness.watermark,
     "trend_correction": lateness.trend_correction,
     "hop_count_sql": lateness.hop_count_sql,
+    "late_rate_per_partition": lateness.late_rate_per_partition,
     "count_events_behind_watermark": lateness.count_events_behind_watermark,
     "top_clients": traffic.top_clients,
     "client_activity": traffic.client_activity,
@@ -42,6 +43,7 @@ JOBS = {
     "error_incidents": traffic.error_incidents,
     "traffic_anomalies": traffic.traffic_anomalies,
     "request_forecast": traffic.request_forecast,
+    "endpoint_latency_trend": traffic.endpoint_latency_trend,
     "scan_topic_batch": topic.scan_topic_batch,
     "first_n": topic.first_n,
     "partition_offsets": topic.partition_offsets,

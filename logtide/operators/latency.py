@@ -66,3 +66,35 @@ def slowest_requests(events: DataFrame, n: int = 100) -> DataFrame:
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"),
         "partition", "offset", "endpoint", "response_ms", "ts",
     )
+
+
+def hourly_p95_trend(events: DataFrame, p: int = 95) -> DataFrame:
+    """Exact nearest-rank p-th percentile latency per endpoint and event-time
+    hour, with its change from the endpoint's previous calendar hour (null
+    when that hour had no timed latency).
+
+    Built like :func:`percentiles_exact` on (endpoint, hour, latency)
+    histograms; the hour-over-hour step is a window over per-hour rows,
+    which are bounded by the time span.
+    """
+    timed = _with_latency(events).where(F.col("ts").isNotNull())
+    hour = F.date_trunc("hour", F.col("ts")).alias("hour")
+    hist = timed.groupBy("endpoint", hour, "response_ms").agg(F.count(F.lit(1)).alias("c"))
+    key = Window.partitionBy("endpoint", "hour")
+    cum = hist.select(
+        "endpoint", "hour", "response_ms",
+        F.sum("c").over(key.orderBy("response_ms").rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+        F.sum("c").over(key).alias("n"),
+    )
+    rank = F.floor((F.col("n") * F.lit(p) + F.lit(99)) / F.lit(100))
+    per_hour = cum.groupBy("endpoint", "hour").agg(
+        F.max("n").alias("samples"), F.min(F.when(F.col("cum") >= rank, F.col("response_ms"))).alias(f"p{p}")
+    )
+    by_hour = Window.partitionBy("endpoint").orderBy("hour")
+    prev_hour = F.lag("hour").over(by_hour)
+    prev_p = F.lag(f"p{p}").over(by_hour)
+    consecutive = F.unix_seconds(F.col("hour")) - F.unix_seconds(prev_hour) == 3600
+    return per_hour.select(
+        "endpoint", "hour", "samples", f"p{p}",
+        F.when(consecutive, F.col(f"p{p}") - prev_p).alias(f"p{p}_change"),
+    )

@@ -158,3 +158,15 @@ def element_split(classified: DataFrame) -> DataFrame:
     return classified.select(
         "partition", "offset", "endpoint", millis_to_timestamp(F.col("t")).alias("event_time"), "behind"
     )
+
+
+def late_rate_by_partition(classified: DataFrame) -> DataFrame:
+    """Per topic partition and broker-arrival hour: strict events, events
+    late for all their windows, and the late share in percent."""
+    from logtide.functions.numbers import pct
+
+    per = classified.groupBy("partition", F.date_trunc("hour", F.col("arrival")).alias("arrival_hour")).agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(F.col("late")).alias("late_events")
+    )
+    return per.select("partition", "arrival_hour", "events", "late_events",
+                      pct(F.col("late_events"), F.col("events")).alias("late_pct"))

@@ -91,3 +91,9 @@ def count_events_behind_watermark(spark: SparkSession, base: str) -> DataFrame:
     return marked.where(F.col("t") < F.col("max_before") - F.lit(30001)).select(
         "partition", "offset", "endpoint", "ts", "count"
     )
+
+
+def late_rate_per_partition(spark: SparkSession, base: str) -> DataFrame:
+    """Share of strict events reaching the late topic, per topic partition and
+    broker-arrival hour."""
+    return lt.late_rate_by_partition(_classified(spark, base))

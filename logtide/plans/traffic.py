@@ -84,3 +84,9 @@ def traffic_anomalies(spark: SparkSession, base: str) -> DataFrame:
 def request_forecast(spark: SparkSession, base: str) -> DataFrame:
     """Each endpoint's forecast request count for the next event-time hour."""
     return an.request_forecast(spark, _events(spark, base))
+
+
+def endpoint_latency_trend(spark: SparkSession, base: str) -> DataFrame:
+    """Exact p95 latency per endpoint and event-time hour, with its change
+    from the previous hour, to spot slowdowns."""
+    return la.hourly_p95_trend(_events(spark, base))

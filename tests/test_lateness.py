@@ -137,3 +137,16 @@ def test_stream_across_batches_and_restart(spark, real_topic, workdir):
     assert late == lt.late_events(classified_of(real_topic)).count()
     batches = {r.batch for r in spark.read.parquet(out.results).select("batch").distinct().collect()}
     assert len(batches) >= 3
+
+
+def test_late_rate_by_partition(real_topic):
+    from collections import Counter
+
+    _, late_exp, _, _, _ = _brute_from(real_topic)
+    rows = ev.strict_events(real_topic).collect()
+    events = Counter((r.partition, r.arrival.replace(minute=0, second=0, microsecond=0)) for r in rows)
+    late = Counter((r.partition, r.arrival.replace(minute=0, second=0, microsecond=0))
+                   for r in rows if (r.partition, r.offset) in late_exp)
+    got = {(r.partition, r.arrival_hour): (r.events, r.late_events)
+           for r in lt.late_rate_by_partition(classified_of(real_topic)).collect()}
+    assert got == {k: (n, late.get(k, 0)) for k, n in events.items()}
