@@ -35,6 +35,7 @@ JOBS = {
     "approx_unique_clients": traffic.approx_unique_clients,
     "heavy_hitter_clients": traffic.heavy_hitter_clients,
     "client_sessions": traffic.client_sessions,
+    "client_endpoint_transitions": traffic.client_endpoint_transitions,
     "client_behaviour_clusters": traffic.client_behaviour_clusters,
     "slowest_requests": traffic.slowest_requests,
     "latency_percentiles_exact": traffic.latency_percentiles_exact,

@@ -90,3 +90,9 @@ def endpoint_latency_trend(spark: SparkSession, base: str) -> DataFrame:
     """Exact p95 latency per endpoint and event-time hour, with its change
     from the previous hour, to spot slowdowns."""
     return la.hourly_p95_trend(_events(spark, base))
+
+
+def client_endpoint_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Counts of (from endpoint, to endpoint) over consecutive requests of a
+    client within a session."""
+    return cl.endpoint_transitions(_events(spark, base))
