@@ -36,6 +36,7 @@ JOBS = {
     "heavy_hitter_clients": traffic.heavy_hitter_clients,
     "client_sessions": traffic.client_sessions,
     "client_endpoint_transitions": traffic.client_endpoint_transitions,
+    "retry_storms": traffic.retry_storms,
     "client_behaviour_clusters": traffic.client_behaviour_clusters,
     "slowest_requests": traffic.slowest_requests,
     "latency_percentiles_exact": traffic.latency_percentiles_exact,

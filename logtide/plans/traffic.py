@@ -96,3 +96,9 @@ def client_endpoint_transitions(spark: SparkSession, base: str) -> DataFrame:
     """Counts of (from endpoint, to endpoint) over consecutive requests of a
     client within a session."""
     return cl.endpoint_transitions(_events(spark, base))
+
+
+def retry_storms(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of at least 5 requests from one client to one endpoint, each at
+    most 5 seconds after the previous one, with their 5xx share."""
+    return cl.retry_storms(_events(spark, base))
