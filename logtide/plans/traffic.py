@@ -100,5 +100,5 @@ def client_endpoint_transitions(spark: SparkSession, base: str) -> DataFrame:
 
 def retry_storms(spark: SparkSession, base: str) -> DataFrame:
     """Runs of at least 5 requests from one client to one endpoint, each at
-    most 5 seconds after the previous one, with their 5xx share."""
+    most a minute after the previous one, with their 5xx share."""
     return cl.retry_storms(_events(spark, base))
