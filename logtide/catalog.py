@@ -62,6 +62,7 @@ JOBS = {
     "endpoints_by_count": trends.endpoints_by_count,
     "recent_windows": trends.recent_windows,
     "trend_latest_values": trends.trend_latest_values,
+    "window_revisions": trends.window_revisions,
     "serving_lookup": serving.serving_lookup,
     "serving_scan": serving.serving_scan,
     "upsert_serving_table": serving.upsert_serving_table,

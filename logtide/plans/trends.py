@@ -98,3 +98,21 @@ SELECT count(DISTINCT endpoint) AS endpoints,
        strftime(max(window_end) AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M UTC') AS latest_window
 FROM last HAVING count(*) > 0
 """
+
+
+def window_revisions(spark: SparkSession, base: str) -> DataFrame:
+    """Trend windows whose published count changed between deliveries."""
+    return tr.window_revisions(tr.trend_records(tables.trend_topic(spark, base)))
+
+
+#: Windows delivered with different counts (DuckDB).
+WINDOW_REVISIONS_SQL = f"""
+SELECT window_start, window_end, endpoint, count(*) AS deliveries,
+       count(DISTINCT coalesce(CAST(count AS VARCHAR), 'null')) AS distinct_counts,
+       arg_min_null(count, (arrival, "partition", "offset")) AS first_count,
+       arg_max_null(count, (arrival, "partition", "offset")) AS last_count
+FROM ({TREND_RECORDS_SQL})
+WHERE window_start IS NOT NULL AND window_end IS NOT NULL AND endpoint IS NOT NULL
+GROUP BY window_start, window_end, endpoint
+HAVING count(DISTINCT coalesce(CAST(count AS VARCHAR), 'null')) > 1
+"""
