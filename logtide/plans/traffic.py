@@ -102,3 +102,9 @@ def retry_storms(spark: SparkSession, base: str) -> DataFrame:
     """Runs of at least 5 requests from one client to one endpoint, each at
     most a minute after the previous one, with their 5xx share."""
     return cl.retry_storms(_events(spark, base))
+
+
+def scanner_activity(spark: SparkSession, base: str) -> DataFrame:
+    """Per client that requested probe paths (dotfiles, script extensions,
+    admin areas): its requests, probe requests and their share."""
+    return cl.scanner_activity(_events(spark, base))
