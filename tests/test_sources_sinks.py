@@ -211,3 +211,14 @@ def test_ingest_raw_text_files(spark, workdir):
         ("web-1", "/var/log/shop/access-20260504T01.log", 2, '{"endpoint": "/z", "sta'),
         ("web-2", "/var/log/shop/access-20260504T00.log", 1, "café line"),
     ]
+
+
+def test_kafka_paths_use_the_kafka_source(spark):
+    # the connector is not on this classpath: the reader must ask Spark for
+    # the "kafka" source with the subscription options, and fail only there
+    from logtide.sources.topic import read_topic, read_topic_stream
+
+    with pytest.raises(Exception, match="(?i)kafka"):
+        read_topic(spark, kafka={"kafka.bootstrap.servers": "localhost:1"}, topic="web-access")
+    with pytest.raises(Exception, match="(?i)kafka"):
+        read_topic_stream(spark, kafka={"kafka.bootstrap.servers": "localhost:1"}, topic="web-access")
