@@ -102,7 +102,6 @@ JOBS = {
     "publish_json": steps.publish_json,
     "publish_late_events": steps.publish_late_events,
     "fan_out": steps.fan_out,
-    "trend_pipeline": streams.trend_stream,
     "trend_stream": streams.trend_stream,
     "scan_topic_stream": streams.scan_topic_stream,
     "streaming_endpoint_insights": streams.streaming_endpoint_insights,
