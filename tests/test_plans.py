@@ -73,7 +73,7 @@ def test_watermark_has_no_window_over_all_events(spark, base):
     assert all("_fmax" in line or "_cmax" in line for line in windows_ if line not in over_rows)
 
 
-STREAMING = {"trend_stream", "trend_pipeline", "scan_topic_stream", "streaming_endpoint_insights"}
+STREAMING = {"trend_stream", "scan_topic_stream", "streaming_endpoint_insights"}
 
 
 def test_no_python_udfs_in_any_job(spark, base):
