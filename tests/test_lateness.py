@@ -1,4 +1,5 @@
-"""The per-record watermark rule: batch replay, SQL form and the stream."""
+"""The per-record watermark rule: batch replay, SQL form and the stream.
+The worked example's events are made up for the test."""
 
 import datetime as dt
 import json

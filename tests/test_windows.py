@@ -1,4 +1,5 @@
-"""Sliding windows from panes against Spark's window() and a brute force."""
+"""Sliding windows from panes against Spark's window() and a brute force.
+Small event rows built inside tests are made up for them."""
 
 import pytest
 from pyspark.sql import functions as F
