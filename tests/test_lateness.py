@@ -151,3 +151,16 @@ def test_late_rate_by_partition(real_topic):
     got = {(r.partition, r.arrival_hour): (r.events, r.late_events)
            for r in lt.late_rate_by_partition(classified_of(real_topic)).collect()}
     assert got == {k: (n, late.get(k, 0)) for k, n in events.items()}
+
+
+def test_count_events_behind_watermark(spark, real_topic):
+    from .conftest import data_dir
+
+    rows = sorted(ev.count_events(real_topic).collect(), key=lambda r: (r.arrival, r.partition, r.offset))
+    exp, m = set(), None
+    for r in rows:
+        if m is not None and r.ts_ms < m - 30_001:
+            exp.add((r.partition, r.offset))
+        m = r.ts_ms if m is None else max(m, r.ts_ms)
+    got = {(r.partition, r.offset) for r in plans.count_events_behind_watermark(spark, data_dir("sf0.001")).collect()}
+    assert got == exp
