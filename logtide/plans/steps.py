@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from logtide.config import scratch_dir
 from logtide.functions.json import trend_json
-from logtide.functions.numbers import pct, round2
+from logtide.functions.numbers import mean2, pct, round2
 from logtide.functions.text import decode_utf8
 from logtide.functions.times import millis_to_timestamp, parse_iso_timestamp, window_label
 from logtide.operators import events as ev
@@ -160,7 +160,11 @@ def format_window_label(spark: SparkSession, base: str) -> DataFrame:
 def round_metric(spark: SparkSession, base: str) -> DataFrame:
     """Mean latency and error rate per endpoint, rounded half up to two places."""
     part = ins.partials(_events(spark, base))
-    return part.select("endpoint", *ins.metric_columns()[1:2], pct(F.col("errors_4xx_5xx"), F.col("requests")).alias("error_rate_pct"))
+    return part.select(
+        "endpoint",
+        mean2(F.col("latency_sum"), F.col("latency_n")).alias("avg_response_ms"),
+        pct(F.col("errors_4xx_5xx"), F.col("requests")).alias("error_rate_pct"),
+    )
 
 
 def status_flags(spark: SparkSession, base: str) -> DataFrame:
