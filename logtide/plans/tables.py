@@ -39,4 +39,6 @@ def log_lines(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     from logtide.schemas import LOG_LINES as SCHEMA
 
-    return spark.read.schema(SCHEMA).parquet(table_path(base, LOG_LINES))
+    from logtide.sources.topic import spread
+
+    return spread(spark, spark.read.schema(SCHEMA).parquet(table_path(base, LOG_LINES)), ("host", "file", "line_no"))

@@ -55,19 +55,19 @@ def read_topic(
     return spread(spark, df)
 
 
-def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+def spread(spark: SparkSession, df: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Spread a topic read as fewer splits than the session has cores.
 
     Payload parsing is the costliest step of every job.  A small topic
     stored as a single Parquet row group arrives in one task; it is then
-    hash-partitioned by message position over the cores (deterministic, so a
-    retried task sees the same rows).  A topic with at least as many splits
+    hash-partitioned by message position (``keys``) over the cores
+    (deterministic, so a retried task sees the same rows).  A topic with at least as many splits
     as cores -- every large input -- is left as it is, without a shuffle.
     """
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, "partition", "offset")
+    return df.repartition(cores, *keys)
 
 
 def stream_path(path: str) -> str:
