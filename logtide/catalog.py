@@ -17,6 +17,7 @@ JOBS = {
     "sliding_count_direct": windows.sliding_count_direct,
     "top_endpoints_per_window": windows.top_endpoints_per_window,
     "error_rate_alerts": windows.error_rate_alerts,
+    "latency_alerts": windows.latency_alerts,
     "parse_count_events": windows.parse_count_events,
     "reduce_counts": windows.reduce_counts,
     "count_event_trends": windows.count_event_trends,

@@ -131,3 +131,37 @@ def top_per_window(window_counts: DataFrame, k: int = 3) -> DataFrame:
 def panes_output(panes: DataFrame) -> DataFrame:
     """Minute panes with the minute as a timestamp: ``endpoint, minute_start, count``."""
     return panes.select("endpoint", minutes_to_timestamp(F.col("minute")).alias("minute_start"), "count")
+
+
+def latency_alerts(
+    events: DataFrame,
+    threshold_ms: int = 1_000,
+    min_requests: int = 20,
+    p: int = 95,
+    size_ms: int = WINDOW_SIZE_MS,
+    slide_ms: int = WINDOW_SLIDE_MS,
+) -> DataFrame:
+    """Sliding windows where an endpoint's exact nearest-rank p-th percentile
+    latency is at least ``threshold_ms`` on at least ``min_requests`` timed
+    requests with a latency: ``window_start, window_end, endpoint, requests,
+    p95``.
+
+    Latency histograms per (endpoint, minute) are the panes; they are
+    summed into windows and the percentile is read from a running count
+    over each window's distinct latencies, so a window partition is bounded
+    by the latency domain, not by traffic.
+    """
+    timed = events.where(F.col("response_ms").isNotNull())
+    panes = minute_panes(timed, keys=("endpoint", "response_ms"))
+    win = panes_to_windows(panes, keys=("endpoint", "response_ms"), size_ms=size_ms, slide_ms=slide_ms)
+    key = Window.partitionBy("window_start", "endpoint")
+    cum = win.select(
+        "window_start", "window_end", "endpoint", "response_ms",
+        F.sum("count").over(key.orderBy("response_ms").rowsBetween(Window.unboundedPreceding, 0)).alias("cum"),
+        F.sum("count").over(key).alias("n"),
+    ).where(F.col("n") >= min_requests)
+    rank = F.floor((F.col("n") * F.lit(p) + F.lit(99)) / F.lit(100))
+    per = cum.groupBy("window_start", "window_end", "endpoint").agg(
+        F.max("n").alias("requests"), F.min(F.when(F.col("cum") >= rank, F.col("response_ms"))).alias(f"p{p}")
+    )
+    return per.where(F.col(f"p{p}") >= threshold_ms)

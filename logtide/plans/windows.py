@@ -73,3 +73,9 @@ WHERE json_exists(s, '$.count') AND json_type(s, '$.endpoint') = 'VARCHAR'
 REDUCE_COUNTS_SQL = f"""
 SELECT endpoint, CAST(sum(count) AS BIGINT) AS count FROM ({COUNT_EVENTS_SQL}) GROUP BY endpoint
 """
+
+
+def latency_alerts(spark: SparkSession, base: str) -> DataFrame:
+    """Sliding 10-minute windows where an endpoint's p95 latency is at least
+    one second on at least 20 requests."""
+    return win.latency_alerts(_events(spark, base))

@@ -61,3 +61,24 @@ def test_error_rate_alert_threshold(spark):
     alerts = win.error_rate_alerts(events).collect()
     assert len(alerts) == 10 and all(r.error_rate_pct == 50.0 and r.requests == 20 for r in alerts)
     assert win.error_rate_alerts(events.where(F.col("ts") > dt.datetime(2024, 1, 1, 0, 0, 0))).count() == 0
+
+
+def test_latency_alerts_brute_force(events):
+    import math
+    from collections import defaultdict
+
+    per = defaultdict(list)
+    for r in events.where(F.col("ts").isNotNull() & F.col("response_ms").isNotNull()).collect():
+        m = int(r.ts.timestamp()) // 60
+        for k in range(10):
+            per[(m - k, r.endpoint)].append(r.response_ms)
+    exp = {}
+    for key, vals in per.items():
+        if len(vals) >= 3:
+            vals.sort()
+            v = vals[math.ceil(95 * len(vals) / 100) - 1]
+            if v >= 150:
+                exp[key] = (len(vals), v)
+    got = {(int(r.window_start.timestamp()) // 60, r.endpoint): (r.requests, r.p95)
+           for r in win.latency_alerts(events, threshold_ms=150, min_requests=3).collect()}
+    assert got == exp and len(got) > 0
