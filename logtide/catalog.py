@@ -39,6 +39,7 @@ JOBS = {
     "client_endpoint_transitions": traffic.client_endpoint_transitions,
     "retry_storms": traffic.retry_storms,
     "scanner_activity": traffic.scanner_activity,
+    "client_networks": traffic.client_networks,
     "client_behaviour_clusters": traffic.client_behaviour_clusters,
     "slowest_requests": traffic.slowest_requests,
     "latency_percentiles_exact": traffic.latency_percentiles_exact,

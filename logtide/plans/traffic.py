@@ -108,3 +108,9 @@ def scanner_activity(spark: SparkSession, base: str) -> DataFrame:
     """Per client that requested probe paths (dotfiles, script extensions,
     admin areas): its requests, probe requests and their share."""
     return cl.scanner_activity(_events(spark, base))
+
+
+def client_networks(spark: SparkSession, base: str) -> DataFrame:
+    """Requests, distinct clients and error share per client network
+    (IPv4 /24, IPv6 /64)."""
+    return cl.client_networks(_events(spark, base))
