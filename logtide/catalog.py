@@ -10,6 +10,7 @@ JOBS = {
     "hourly_endpoint_insights": insights.hourly_endpoint_insights,
     "status_class_breakdown": insights.status_class_breakdown,
     "method_mix": insights.method_mix,
+    "endpoint_method_errors": insights.endpoint_method_errors,
     "unknown_endpoints": insights.unknown_endpoints,
     "console_sink": insights.console_sink,
     "minute_panes": windows.minute_panes,

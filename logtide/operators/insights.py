@@ -164,3 +164,18 @@ def status_class_breakdown(events: DataFrame) -> DataFrame:
 def method_mix(events: DataFrame) -> DataFrame:
     """Requests per endpoint and method text as sent (null is its own group)."""
     return events.groupBy("endpoint", F.col("method")).agg(F.count(F.lit(1)).alias("requests"))
+
+
+def method_errors(events: DataFrame) -> DataFrame:
+    """Per endpoint and method text as sent (null is its own group):
+    requests and the 4xx and 5xx shares, to spot methods an endpoint rejects."""
+    per = events.groupBy("endpoint", "method").agg(
+        F.count(F.lit(1)).alias("requests"),
+        F.count_if(F.col("status").between(400, 499)).alias("errors_4xx"),
+        F.count_if(F.col("status") >= 500).alias("errors_5xx"),
+    )
+    return per.select(
+        "endpoint", "method", "requests", "errors_4xx", "errors_5xx",
+        pct(F.col("errors_4xx"), F.col("requests")).alias("pct_4xx"),
+        pct(F.col("errors_5xx"), F.col("requests")).alias("pct_5xx"),
+    )

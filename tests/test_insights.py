@@ -138,3 +138,17 @@ def test_hourly_history_replaces_only_present_days(spark, workdir):
     write_day_partitions(day2.withColumn("n", F.lit(5)), path)
     rows = sorted((str(r.day), r.n) for r in spark.read.parquet(path).collect())
     assert rows == [("2024-01-01", 1), ("2024-01-02", 5)]
+
+
+def test_method_errors_brute_force(spark):
+    base = data_dir("sf0.001")
+    events = ev.access_events(spark.read.parquet(f"{base}/access_topic.parquet"))
+    acc = defaultdict(lambda: [0, 0, 0])
+    for r in events.collect():
+        a = acc[(r.endpoint, r.method)]
+        a[0] += 1
+        a[1] += 400 <= r.status <= 499
+        a[2] += r.status >= 500
+    got = {(r.endpoint, r.method): [r.requests, r.errors_4xx, r.errors_5xx, r.pct_4xx, r.pct_5xx]
+           for r in ins.method_errors(events).collect()}
+    assert got == {k: [n, e4, e5, _half_up(e4 / n * 100), _half_up(e5 / n * 100)] for k, (n, e4, e5) in acc.items()}
