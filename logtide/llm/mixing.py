@@ -59,7 +59,7 @@ def balanced_copies(cells: pd.DataFrame, most: int) -> pd.DataFrame:
     multiplier = 0.0
     for _ in range(50):
         rate = np.exp(np.full(len(size), multiplier))
-        free = rate < most
+        free = rate <= most * (1 + 1e-12)
         gap = (words * np.minimum(rate, most)).sum() - target
         slope = (words * rate)[free].sum()
         if abs(gap) <= 1e-9 * max(target, 1.0) or slope <= 0:

@@ -98,7 +98,7 @@ def train_url_model(labelled: DataFrame, size: int = 4, buckets: int = 2048, pen
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[Rule], model: tuple[float, list[float]], size: int = 4, block_from: float = 0.5
+    pages: DataFrame, rules: Sequence[Rule], model: tuple[float, list[float]], size: int = 4, block_from: float = 0.7
 ) -> DataFrame:
     """Host, path, deciding rule, score and verdict of every URL.
 
