@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.llm.components import components
+from logtide.llm.key_filter import KeyFilter
 from logtide.llm.words import Words, chunks, mix, window_codes, window_starts
 from logtide.sinks.staging import stage
 
@@ -63,7 +64,7 @@ def levels(least_pct: int, largest: int) -> np.ndarray:
 
 
 def fragments(shingles: np.ndarray, first: np.ndarray, least_pct: int) -> tuple[np.ndarray, ...]:
-    """Filled fragments of sets: key, number of the set, number of the cut, shingles held.
+    """Filled fragments of sets: key, number of the set, number of the cut, filled fragments of the cut, shingles held.
 
     A set of a level is cut like every set of that level; one that is small
     enough to link with a set of the level below is also cut like those.  There
@@ -85,7 +86,7 @@ def fragments(shingles: np.ndarray, first: np.ndarray, least_pct: int) -> tuple[
         # |x| <= top and |y| <= 100 / least * |x|, and they differ in at most (100 - least) % of their union
         differ = (100 - least_pct) * (top + 100 * top // least_pct) // (100 + least_pct)
         empty = np.exp(-np.maximum(top, 1) / (SPAN * np.maximum(differ, 1)))  # share of empty fragments, at most
-        cuts = np.ceil(1.02 * (differ + 1) / (1 - np.where(differ > 0, empty, 0))).astype(np.int64) + (differ > 0)
+        cuts = np.ceil(1.08 * (differ + 1) / (1 - np.where(differ > 0, empty, 0))).astype(np.int64) + (differ > 0)
         turn, left = 0, np.flatnonzero(chosen)
         while len(left):
             count = sizes[left]
@@ -102,12 +103,12 @@ def fragments(shingles: np.ndarray, first: np.ndarray, least_pct: int) -> tuple[
             held = np.diff(np.append(new, len(of)))
             key = np.add.reduceat(mix(hashes), new)
             cut = level[left][of[new]] * 64 + turn
-            out.append((mix(key + mix(cut.astype(np.uint64)) * np.uint64(3)), left[of[new]], cut, held))
             filled = np.bincount(of[new], minlength=len(left))
+            out.append((mix(key + mix(cut.astype(np.uint64)) * np.uint64(3)), left[of[new]], cut, filled[of[new]], held))
             left = left[filled <= differ[left]]
             turn += 1
     if not out:
-        return np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 3
+        return np.empty(0, np.uint64), *[np.empty(0, np.int64)] * 4
     return tuple(np.concatenate(x) for x in zip(*out))
 
 
@@ -168,15 +169,15 @@ def linked_documents(spark: SparkSession, docs: DataFrame, size: int = 5, least_
                 keep = np.repeat(fresh, sizes)
                 shingles, sizes = shingles[keep], np.where(fresh, sizes, 0)
                 first = np.concatenate(([0], np.cumsum(sizes)))
-                key, of, cut, held = fragments(shingles, first, least_pct)
-                counts = [pa.array(x.astype(np.int32)) for x in (sizes[of], cut, held)]
+                key, of, cut, filled, held = fragments(shingles, first, least_pct)
+                counts = [pa.array(x.astype(np.int32)) for x in (sizes[of], cut, filled, held)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(key.view(np.int64)), pa.array(names[of]), *counts], names=["key", "node", "size", "cut", "held"]
+                    [pa.array(key.view(np.int64)), pa.array(names[of]), *counts], names=["key", "node", "size", "cut", "filled", "held"]
                 )
 
     texts = docs.select("doc_id", "text")
     table = stage(spark, texts.mapInArrow(sets, "doc_id long, n_shingles long, node long"), "shingle-sets")
-    schema = "key long, node long, size int, cut int, held int"
+    schema = "key long, node long, size int, cut int, filled int, held int"
     met = texts.mapInArrow(pieces, schema).repartition("key").mapInArrow(_meetings, f"{schema}, hub long")
     met = stage(spark, met, "meetings")
 
@@ -187,18 +188,21 @@ def linked_documents(spark: SparkSession, docs: DataFrame, size: int = 5, least_
     links = stage(spark, links, "links")
     found = components(spark, links)
 
-    at = met.join(found, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("component"))
+    at = met.join(found, "node", "left").select("key", "node", "size", "cut", "filled", F.coalesce("component", "node").alias("component"))
     mixed = at.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
     at = stage(spark, at.join(mixed, "key"), "open")
     left, right = at.alias("l"), at.alias("r")
     fits = "l.key = r.key and l.component <> r.component and l.node < r.node and "
     fits += f"100 * least(l.size, r.size) >= {least_pct} * greatest(l.size, r.size)"
-    rest = left.join(right, F.expr(fits)).select(
-        F.col("l.node").alias("a"), F.col("r.node").alias("b"), F.col("l.size").alias("size_a"), F.col("r.size").alias("size_b")
-    ).distinct()
+    pair = ["l.node as a", "r.node as b", "l.size as size_a", "r.size as size_b", "l.cut", "greatest(l.filled, r.filled) as filled"]
+    rest = left.join(right, F.expr(fits)).selectExpr(*pair).groupBy("a", "b", "size_a", "size_b", "cut", "filled").count()
+    # every filled fragment that is not the same in both holds a difference
+    most = f"(100 - {least_pct}) * (size_a + size_b) div (100 + {least_pct})"
+    rest = rest.groupBy("a", "b", "size_a", "size_b").agg(F.expr(f"every(filled - count <= {most})").alias("near"))
+    rest = rest.where("near").drop("near")
     rest = stage(spark, rest, "candidates")
     if not rest.isEmpty():
-        more = _counted_links(texts, table, rest, size, least_pct)
+        more = _counted_links(texts, rest, size, least_pct)
         found = components(spark, links.union(more))
     groups = table.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
     groups = groups.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -209,24 +213,28 @@ def linked_documents(spark: SparkSession, docs: DataFrame, size: int = 5, least_
     return out.select("doc_id", "n_shingles", own.alias("component_id"))
 
 
-def _counted_links(texts: DataFrame, table: DataFrame, pairs: DataFrame, size: int, least_pct: int, parts: int = 8) -> DataFrame:
+def _counted_links(texts: DataFrame, pairs: DataFrame, size: int, least_pct: int, parts: int = 8) -> DataFrame:
     """The pairs that link: overlaps are counted in each of ``parts`` fragments of the order, then summed."""
+    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    wanted = KeyFilter(nodes, "node")
 
     def split(batches):
         for part in chunks(batches):
             shingles, first = shingle_sets(part.column("text"), size)
-            of = np.repeat(np.arange(len(part)), np.diff(first))
+            names = set_names(shingles, first)
+            keep = np.zeros(len(names), bool)
+            keep[np.unique(names, return_index=True)[1]] = True
+            keep &= wanted.may_hold(names.view(np.uint64))
+            shingles = shingles[np.repeat(keep, np.diff(first))]
+            of = np.repeat(np.flatnonzero(keep), np.diff(first)[keep])
             piece = (shingles >> np.uint64(64 - parts.bit_length() + 1)).astype(np.int64)
             new = np.flatnonzero(np.append(True, (piece[1:] != piece[:-1]) | (of[1:] != of[:-1]))[: len(of)])
-            values = pa.ListArray.from_arrays(pa.array(np.append(new, len(of)).astype(np.int32)), pa.array(shingles.view(np.int64)))
-            yield pa.RecordBatch.from_arrays(
-                [part.column("node").take(pa.array(of[new])), pa.array(piece[new].astype(np.int32)), values], names=["node", "part", "held"]
-            )
+            held = pa.ListArray.from_arrays(pa.array(np.append(new, len(of)).astype(np.int32)), pa.array(shingles.view(np.int64)))
+            yield pa.RecordBatch.from_arrays([pa.array(names[of[new]]), pa.array(piece[new].astype(np.int32)), held], names=["node", "part", "held"])
 
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    one = table.where("doc_id is not null").join(nodes, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    one = texts.join(one, "doc_id").dropDuplicates(["node"]).select("node", "text")
-    held = one.mapInArrow(split, "node long, part int, held array<long>")
+    # copies bring equal rows: one is kept for each set and part, before the rows of a pair are put together
+    held = texts.mapInArrow(split, "node long, part int, held array<long>").join(nodes, "node", "left_semi").groupBy("node", "part")
+    held = held.agg(F.first("held").alias("held"))
     a = held.select(F.col("node").alias("a"), "part", F.col("held").alias("held_a"))
     b = held.select(F.col("node").alias("b"), "part", F.col("held").alias("held_b"))
     each = pairs.join(a, "a").join(b, ["b", "part"]).select("a", "b", "size_a", "size_b", F.size(F.array_intersect("held_a", "held_b")).alias("both"))

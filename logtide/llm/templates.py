@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtide.llm.key_filter import KeyFilter
 from logtide.llm.words import SPACE, Words, chunks, mix, window_codes, window_starts
 
 #: Units of measure, as they follow a number.
@@ -54,7 +55,7 @@ def template(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, mix(out), digit | unit | name
 
 
-def _windows(table: DataFrame, key: str, size: int, literals: int, filter_bits: np.ndarray | None = None) -> DataFrame:
+def _windows(table: DataFrame, key: str, size: int, literals: int, wanted: KeyFilter | None = None) -> DataFrame:
     """Template windows with at least ``literals`` words that are no slots: key, window hash, slot values."""
 
     def cut(batches):
@@ -64,9 +65,8 @@ def _windows(table: DataFrame, key: str, size: int, literals: int, filter_bits:
             hashes = window_codes(codes, size)[starts] if len(starts) else np.empty(0, np.uint64)
             filled = np.concatenate(([0], np.cumsum(slot)))
             good = filled[starts + size] - filled[starts] <= size - literals if len(starts) else np.zeros(0, bool)
-            if filter_bits is not None:
-                place = hashes >> np.uint64(64 - FILTER)
-                good &= (filter_bits[(place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8)) & 1 == 1
+            if wanted is not None:
+                good &= wanted.may_hold(hashes)
             starts, hashes = starts[good], hashes[good]
             raw = words.codes().view(np.int64)
             values = [raw[s : s + size][slot[s : s + size]] for s in starts]
@@ -79,21 +79,6 @@ def _windows(table: DataFrame, key: str, size: int, literals: int, filter_bits:
     return table.select(key, "text").mapInArrow(cut, f"{key} long, window long, slots array<long>")
 
 
-#: The filter that windows of documents pass before the join has 2 ** FILTER bits, whatever the benchmark's size.
-FILTER = 25
-
-
-def _filter_bits(windows: DataFrame) -> np.ndarray:
-    """Bits of the windows' leading hash digits, gathered byte by byte."""
-    place = F.shiftrightunsigned("window", 64 - FILTER)
-    bits = windows.groupBy(F.shiftright(place, 3).alias("byte")).agg(
-        F.bit_or(F.pow(F.lit(2), F.pmod(place, F.lit(8))).cast("int")).alias("bits")
-    ).toArrow()  # at most 2 ** (FILTER - 3) rows
-    out = np.zeros(1 << (FILTER - 3), np.uint8)
-    out[bits.column("byte").to_numpy()] = bits.column("bits").to_numpy().astype(np.uint8)
-    return out
-
-
 def benchmark_leaks(
     docs: DataFrame, benchmark: DataFrame, size: int = 8, literals: int = 5, least_covered: float = 0.5, least_consistent: float = 0.8
 ) -> DataFrame:
@@ -110,7 +95,7 @@ def benchmark_leaks(
         F.min("slots").alias("expected")
     )
     items = items.withColumn("windows", F.count("*").over(Window.partitionBy("item_id")))
-    found = _windows(docs.where("doc_id is not null"), "doc_id", size, literals, _filter_bits(items))
+    found = _windows(docs.where("doc_id is not null"), "doc_id", size, literals, KeyFilter(items, "window"))
     pairs = found.join(items, "window")
     windows = pairs.groupBy("doc_id", "item_id").agg(
         (F.count_distinct("window") / F.first("windows")).alias("covered"), F.count_distinct("window").alias("n_windows")
