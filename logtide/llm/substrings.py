@@ -96,8 +96,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, group_rows: int = 2_000_00
     about ``group_rows`` suffixes at most, unless they all start alike.
     """
     counts = prefix_counts(docs, window)
-    texts = docs.select("doc_id", "text").repartition("doc_id")
     named = docs.select("doc_id", "text").where("doc_id is not null")
+    texts = named.repartition("doc_id")  # one exchange, read by both joins
 
     def anchors(batches):
         for part in chunks(batches):
@@ -124,8 +124,9 @@ def remove_repeats(docs: DataFrame, window: int = 13, group_rows: int = 2_000_00
             follows = np.append(False, settled[1:] & settled[:-1] & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + 1))[:n]
             place = np.arange(n) - np.maximum.accumulate(np.where(follows, 0, np.arange(n)))
             needed = settled & ((place % window == 0) | ~np.append(follows[1:], False)[:n])
-            group = pa.array(table.column("group").to_numpy(), mask=settled)
-            table = table.set_column(1, "group", group).drop_columns(["start"])
+            for i, name in ((1, "group"), (2, "head")):
+                table = table.set_column(i, name, pa.array(table.column(name).to_numpy(), mask=settled))
+            table = table.drop_columns(["start"])
             yield from table.filter(pa.array(np.where(settled, needed, fresh))).to_batches()
 
     def suffixes_of(part):
@@ -140,7 +141,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, group_rows: int = 2_000_00
         starts, of = starts[near], of[near]
         if not len(starts):
             empty = np.empty(0, np.int64)
-            return _rows(part, empty, group=empty, head=empty, next=empty, path=empty, start=empty)
+            return _rows(part, empty, group=empty, head=empty, path=empty, start=empty)
         group, open_ = window_codes(codes, window)[starts], np.ones(len(starts), bool)
         path = group.copy()
         for n in range(PREFIX):
@@ -149,8 +150,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, group_rows: int = 2_000_00
             group[small] = bucket[small] + np.uint64(n << BITS)
             open_ &= ~small
         short = codes >> np.uint64(48)
-        head, next_ = (sum(short[starts + at + i] << np.uint64(48 - 16 * i) for i in range(4)) for at in (0, 4))
-        return _rows(part, of, group=group, head=head, next=next_, path=path, start=starts)
+        head = sum(short[starts + i] << np.uint64(48 - 16 * i) for i in range(4))
+        return _rows(part, of, group=group, head=head, path=path, start=starts)
 
     def subtrees(batches):
         """Windows of suffixes below an inner node of full depth that a smaller document is below, too."""
@@ -161,7 +162,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, group_rows: int = 2_000_00
         yield from table.filter(settled).select(["doc_id", "path"]).to_batches()
         table = table.filter(pc.invert(settled))
         doc = table.column("doc_id").to_numpy()
-        keys = [table.column(c).to_numpy().view(np.uint64) for c in ("path", "next", "head", "group")]
+        keys = [table.column(c).to_numpy().view(np.uint64) for c in ("path", "head", "group")]
         order = np.lexsort((doc, *keys))
         inner = np.append(False, np.logical_and.reduce([k[order][1:] == k[order][:-1] for k in keys]))[: len(doc)]
         least = doc[order][np.maximum.accumulate(np.where(inner, 0, np.arange(len(order))))]
@@ -194,9 +195,10 @@ def remove_repeats(docs: DataFrame, window: int = 13, group_rows: int = 2_000_00
 
     shared = named.mapInArrow(anchors, "doc_id long, anchor long").repartition("anchor").mapInArrow(_several, "doc_id long, anchor long")
     shared = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    schema = "doc_id long, group long, head long, next long, path long"
+    schema = "doc_id long, group long, head long, path long"
     near = texts.join(shared, "doc_id").mapInArrow(suffixes, schema)
     dealt = near.repartition(F.coalesce("group", F.xxhash64("path")))
     gone = dealt.mapInArrow(subtrees, "doc_id long, path long").groupBy("doc_id").agg(F.collect_list("path").alias("paths"))
-    rows = texts.join(gone, "doc_id", "left")
+    nameless = docs.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<bigint>").alias("paths"))
+    rows = texts.join(gone, "doc_id", "left").union(nameless)
     return rows.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept binary")
