@@ -114,9 +114,10 @@ def fragments(shingles: np.ndarray, first: np.ndarray, least_pct: int) -> tuple[
 
 def _meetings(batches):
     """Rows of keys that two or more nodes share; all rows of a key are in one partition."""
-    table = pa.Table.from_batches(list(batches))
-    if not table.num_rows:
+    found = list(batches)
+    if not found:
         return
+    table = pa.Table.from_batches(found)
     key, node = (table.column(c).to_numpy() for c in ("key", "node"))
     order = np.lexsort((node, key))
     key, node = key[order], node[order]

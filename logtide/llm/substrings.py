@@ -54,8 +54,9 @@ def _rows(part: pa.RecordBatch, of: np.ndarray, **columns: np.ndarray) -> pa.Rec
 
 def _several(batches):
     """Rows of keys that occur in more than one document; all rows of a key are in one partition."""
-    table = pa.Table.from_batches(list(batches))
-    if table.num_rows:
+    found = list(batches)
+    if found:
+        table = pa.Table.from_batches(found)
         key, doc = (table.column(c).to_numpy() for c in ("anchor", "doc_id"))
         order = np.lexsort((doc, key))
         key, doc = key[order], doc[order]
@@ -155,9 +156,10 @@ def remove_repeats(docs: DataFrame, window: int = 13, group_rows: int = 2_000_00
 
     def subtrees(batches):
         """Windows of suffixes below an inner node of full depth that a smaller document is below, too."""
-        table = pa.Table.from_batches(list(batches))
-        if not table.num_rows:
+        found = list(batches)
+        if not found:
             return
+        table = pa.Table.from_batches(found)
         settled = table.column("group").is_null()
         yield from table.filter(settled).select(["doc_id", "path"]).to_batches()
         table = table.filter(pc.invert(settled))
