@@ -13,7 +13,10 @@ committed deltas in one aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,6 +39,17 @@ PARTIALS = T.StructType(
 OFFSETS = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("offset", T.LongType())])
 
 
+def _above(offsets: dict[int, int]) -> Column:
+    """Messages beyond the given offsets, and all of other partitions."""
+    seen = [(F.col("partition") == p) & (F.col("offset") > o) for p, o in sorted(offsets.items())]
+    return reduce(or_, seen, ~F.col("partition").isin(sorted(offsets))) if seen else F.lit(True)
+
+
+def _up_to(offsets: dict[int, int]) -> Column:
+    """Messages of the given partitions up to the given offsets."""
+    return reduce(or_, [(F.col("partition") == p) & (F.col("offset") <= o) for p, o in sorted(offsets.items())], F.lit(False))
+
+
 class IncrementalInsights:
     """Stored partial-insight deltas plus read positions, under ``path``."""
 
@@ -62,15 +76,14 @@ class IncrementalInsights:
         use_utc(self.spark)
         done = self._committed()
         batch = (done[-1] + 1) if done else 0
-        floor = self.offsets().select("partition", F.col("offset").alias("_floor"))
-        fresh = topic.join(F.broadcast(floor), "partition", "left").where(
-            F.col("_floor").isNull() | (F.col("offset") > F.col("_floor"))
-        )
+        # One row per topic partition.  The bounds are literals, so they reach the scan, and both are fixed before
+        # anything is read: messages that arrive meanwhile are left to the next run.
+        after = _above({r["partition"]: r["offset"] for r in self.offsets().collect()})
+        ends = topic.where(after).groupBy("partition").agg(F.max("offset").alias("offset")).collect()
+        fresh = topic.where(after & _up_to({r["partition"]: r["offset"] for r in ends}))
         target = cell_log.batch_path(self.path, batch)
         ins.partials(ev.access_events(fresh)).write.mode("overwrite").parquet(f"{target}/partials")
-        fresh.groupBy("partition").agg(F.max("offset").alias("offset")).write.mode("overwrite").parquet(
-            f"{target}/offsets"
-        )
+        self.spark.createDataFrame(ends, OFFSETS).write.mode("overwrite").parquet(f"{target}/offsets")
         fs.write_text(self.spark, f"{target}/_SUCCESS", "")
         return batch
 

@@ -9,7 +9,9 @@ from logtide.operators import clients as cl
 from logtide.operators import clusters as cu
 from logtide.operators import events as ev
 from logtide.operators import latency as la
+from logtide.operators import routes as ro
 from logtide.plans import tables
+from logtide.sinks.staging import stage
 
 
 def _events(spark: SparkSession, base: str) -> DataFrame:
@@ -114,3 +116,18 @@ def client_networks(spark: SparkSession, base: str) -> DataFrame:
     """Requests, distinct clients and error share per client network
     (IPv4 /24, IPv6 /64)."""
     return cl.client_networks(_events(spark, base))
+
+
+def endpoint_availability(spark: SparkSession, base: str) -> DataFrame:
+    """Share of minutes with traffic in which an endpoint was available, per day."""
+    return ro.endpoint_availability(_events(spark, base))
+
+
+def slow_clients(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each client's requests slower than the endpoint's daily 95th percentile."""
+    return ro.slow_clients(_events(spark, base))
+
+
+def route_normalisation(spark: SparkSession, base: str) -> DataFrame:
+    """Traffic per canonical route; the table of all variants is written to the shared folder first."""
+    return ro.routes(stage(spark, ro.route_variants(_events(spark, base)), "route-variants"))

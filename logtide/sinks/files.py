@@ -36,12 +36,14 @@ def read_catalog_table(spark: SparkSession, database: str, table: str) -> DataFr
     return spark.sql(f"SELECT * FROM {database}.{table}")
 
 
-def write_day_partitions(df: DataFrame, path: str, ts_col: str = "hour") -> None:
+def write_day_partitions(df: DataFrame, path: str, ts_col: str = "hour", files: int = 8) -> None:
     """Write rows partitioned by UTC event day, replacing only the days
-    present in ``df`` (dynamic partition overwrite); other days survive."""
+    present in ``df`` (dynamic partition overwrite); other days survive.
+    The rows of a day are dealt over ``files`` tasks by a hash."""
+    part = F.pmod(F.xxhash64(*df.columns), F.lit(files))
     (
         df.withColumn("day", F.to_date(F.col(ts_col)))
-        .repartition("day")
+        .repartition("day", part)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("day")

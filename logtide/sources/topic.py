@@ -36,23 +36,23 @@ def read_topic(
     options (``kafka.bootstrap.servers`` ...) and ``topic`` the topic name.
     ``offset_floor`` (columns ``partition, offset``) keeps only messages above
     the recorded offset of their partition, for incremental runs.
-    ``min_partitions`` splits large Kafka partitions into more read tasks.
+    ``min_partitions`` is the least number of Kafka read tasks (default: the
+    session's cores); large partitions are split by offset for it, without a shuffle.
     """
     if kafka is not None:
         reader = spark.read.format("kafka").options(**kafka)
         if topic:
             reader = reader.option("subscribe", topic)
-        if min_partitions:
-            reader = reader.option("minPartitions", str(min_partitions))
+        reader = reader.option("minPartitions", str(min_partitions or spark.sparkContext.defaultParallelism))
         df = reader.option("startingOffsets", "earliest").option("endingOffsets", "latest").load()
     else:
-        df = spark.read.schema(TOPIC).parquet(path)
+        df = spread(spark, spark.read.schema(TOPIC).parquet(path))
     if offset_floor is not None:
         floor = offset_floor.select("partition", F.col("offset").alias("_floor"))
         df = df.join(F.broadcast(floor), "partition", "left").where(
             F.col("_floor").isNull() | (F.col("offset") > F.col("_floor"))
         ).drop("_floor")
-    return spread(spark, df)
+    return df
 
 
 def spread(spark: SparkSession, df: DataFrame, keys: tuple[str, ...] = ("partition", "offset")) -> DataFrame:

@@ -11,6 +11,8 @@ so a batch costs the size of the change, not of the table.
 
 from __future__ import annotations
 
+import zlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -27,12 +29,14 @@ RESULT = StructType(PARTIALS.fields + [StructField("batch", LongType())])
 
 
 def _apply_batch(spark: SparkSession, result_path: str, serving_path: str | None, dim: DataFrame):
+    writer = f"stream{zlib.crc32(result_path.encode()):08x}"
+
     def apply(changed: DataFrame, batch_id: int) -> None:
         changed = changed.select(*PARTIALS.fieldNames()).persist()
         try:
             cell_log.append(changed.withColumn("batch", F.lit(batch_id).cast("long")), result_path, batch_id)
             if serving_path is not None:
-                ServingTable(spark, serving_path).upsert(ins.finish_insights(changed, dim), batch=batch_id)
+                ServingTable(spark, serving_path).upsert(ins.finish_insights(changed, dim), batch_id, writer)
         finally:
             changed.unpersist()
 

@@ -71,11 +71,11 @@ def test_upsert_is_idempotent(spark, small, workdir):
     first = table.current().select("row_key", "column", "value")
     table.upsert(result)
     assert _same(first, table.current().select("row_key", "column", "value"))
-    base = table.compact()
+    table.compact()
     assert _same(first, table.current().select("row_key", "column", "value"))
     table.upsert(result.limit(1))
     assert _same(first, table.current().select("row_key", "column", "value"))
-    assert cell_log.live_batches(spark, f"{workdir}/serving")[0] == base
+    assert len(cell_log.live_batches(spark, f"{workdir}/serving")) == 2
     other = spark.createDataFrame([("/retired", "cf:erros_5xx", "7")], "row_key string, column string, value string")
     merged = merge_cells(other, insight_cells(result))
     assert merged.where(F.col("row_key") == "/retired").count() == 1
