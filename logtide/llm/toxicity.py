@@ -82,7 +82,7 @@ def _table(texts: int, of: np.ndarray, codes: np.ndarray, chosen: np.ndarray) ->
 
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, allowed: Column | None = None, groups: Sequence[Sequence[str]] = GROUPS, rows: int = 12_000,
+    docs: DataFrame, labels: DataFrame, allowed: Column | None = None, groups: Sequence[Sequence[str]] = GROUPS, rows: int = 8_000,
     features: int = 1500, fairness: float = 5.0, least: int = 3, steps: int = 300,
 ) -> ToxicityModel:
     """Fit on at most ``rows`` documents with a ``toxic`` label of 0 or 1.
@@ -118,8 +118,10 @@ def train_toxicity(
         share = min(max(toxic / max(n, 1), 1e-3), 1 - 1e-3)
         return ToxicityModel(np.empty(0, np.uint64), np.empty(0, np.float32), float(np.log(share / (1 - share))))
     of, codes = flat("codes")
-    every, place, found = np.unique(codes, return_inverse=True, return_counts=True)
-    bad = np.bincount(place, weights=label[of], minlength=len(every))
+    every, found = np.unique(codes, return_counts=True)
+    in_toxic, times = np.unique(codes[label[of] == 1], return_counts=True)
+    bad = np.zeros(len(every))
+    bad[np.searchsorted(every, in_toxic)] = times
     gap = np.log((bad + 0.5) / (toxic + 1)) - np.log((found - bad + 0.5) / (n - toxic + 1))
     worth = np.abs(gap) * np.sqrt(np.minimum(found, n - found) + 0.0) * (found >= min(least, n // 4 + 1))
     named = Words(pa.array(list(swaps)), fold=True)
