@@ -3,20 +3,19 @@
 All shingles have one global order, that of their hashes.  It is cut into
 fragments, and each document's set of shingles with it.  Two sets that
 overlap enough differ in so few shingles that at least one filled fragment is
-the same in both; documents meet on equal fragments.  The shingles of equal
-fragments, summed per pair, often prove a link.  For the other pairs the
-overlap is counted fragment by fragment and summed.
+the same in both; documents meet on equal fragments.  The overlap of those that
+meet is counted fragment by fragment and summed per pair.
 
 Equal sets are one node.  Links are looked for between nodes only until they are
-in one component: first from the smallest node that shares a fragment,
-then between the components that are left.
+in one component: first from each node to the middle of its group, then between
+the components that are left.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtide.llm.components import components
@@ -86,7 +85,7 @@ def fragments(shingles: np.ndarray, first: np.ndarray, least_pct: int) -> tuple[
         # |x| <= top and |y| <= 100 / least * |x|, and they differ in at most (100 - least) % of their union
         differ = (100 - least_pct) * (top + 100 * top // least_pct) // (100 + least_pct)
         empty = np.exp(-np.maximum(top, 1) / (SPAN * np.maximum(differ, 1)))  # share of empty fragments, at most
-        cuts = np.ceil(1.08 * (differ + 1) / (1 - np.where(differ > 0, empty, 0))).astype(np.int64) + (differ > 0)
+        cuts = np.ceil(1.3 * (differ + 1) / (1 - np.where(differ > 0, empty, 0))).astype(np.int64) + (differ > 0)
         turn, left = 0, np.flatnonzero(chosen)
         while len(left):
             count = sizes[left]
@@ -128,11 +127,38 @@ def _meetings(batches):
     order, node = order[shared], node[new][shared]
     if len(order):
         start = np.flatnonzero(start[shared])
-        hub = np.repeat(node[start], np.diff(np.append(start, len(node))))
-        out = table.take(pa.array(order)).append_column("hub", pa.array(hub))
+        count = np.diff(np.append(start, len(node)))
+        out = table.take(pa.array(order)).append_column("nodes", pa.array(np.repeat(count, count)))
         yield from out.to_batches()
 
 
+def _rarest(met: DataFrame, least_pct: int) -> DataFrame:
+    """The fragments that a set needs to meet every set it can link with.
+
+    Each difference spoils one fragment at most, so linked sets share at least
+    ``filled - differences`` fragments of a cut.  That many less one can be left
+    out, the most frequent ones: passages that many documents share bring no
+    pairs.  Fragments that no other set has come first in this order.
+    """
+    cut = Window.partitionBy("node", "cut")
+    differ = f"(100 - {least_pct}) * (size + 100 * size div {least_pct}) div (100 + {least_pct})"
+    ranked = met.withColumn("place", F.row_number().over(cut.orderBy("nodes", "key"))).withColumn("shared", F.count("*").over(cut))
+    return ranked.where(f"place <= shared - (filled - {differ}) + 1")
+
+
+def _stars(met: DataFrame) -> DataFrame:
+    """One pair for each set that meets others: with the one among them that has most company.
+
+    In a group of near copies this is the text they were copied from.
+    """
+    company = met.groupBy("node").agg(F.sum("nodes").alias("company"))
+    met = met.join(company, "node")
+    hubs = met.groupBy("key").agg(F.max(F.struct("company", "node", "size")).alias("hub"))
+    pairs = met.join(hubs, "key").where("hub.node <> node")
+    best = pairs.groupBy("node").agg(F.first("size").alias("size"), F.max("hub").alias("hub"))
+    return best.selectExpr("hub.node as a", "node as b", "hub.size as size_a", "size as size_b")
+
+
 def _linked(overlap: str, size_a: str, size_b: str, least_pct: int) -> str:
     return f"100 * {overlap} >= {least_pct} * ({size_a} + {size_b} - {overlap})"
 
@@ -179,28 +205,20 @@ def linked_documents(spark: SparkSession, docs: DataFrame, size: int = 5, least_
     texts = docs.select("doc_id", "text")
     table = stage(spark, texts.mapInArrow(sets, "doc_id long, n_shingles long, node long"), "shingle-sets")
     schema = "key long, node long, size int, cut int, filled int, held int"
-    met = texts.mapInArrow(pieces, schema).repartition("key").mapInArrow(_meetings, f"{schema}, hub long")
+    met = texts.mapInArrow(pieces, schema).repartition("key").mapInArrow(_meetings, f"{schema}, nodes long")
     met = stage(spark, met, "meetings")
 
-    sizes = met.groupBy("node").agg(F.first("size").alias("size"))
-    pairs = met.where("hub <> node").groupBy("hub", "node", "cut").agg(F.sum("held").alias("overlap"), F.first("size").alias("size"))
-    pairs = pairs.join(sizes.select(F.col("node").alias("hub"), F.col("size").alias("hub_size")), "hub")
-    links = pairs.where(_linked("overlap", "size", "hub_size", least_pct)).select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    links = stage(spark, links, "links")
+    rare = stage(spark, _rarest(met, least_pct), "rarest")
+    links = stage(spark, _counted_links(texts, stage(spark, _stars(rare), "stars"), size, least_pct), "links")
     found = components(spark, links)
-
-    at = met.join(found, "node", "left").select("key", "node", "size", "cut", "filled", F.coalesce("component", "node").alias("component"))
+    at = rare.join(found, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("component"))
+    at = stage(spark, at, "open")
     mixed = at.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    at = stage(spark, at.join(mixed, "key"), "open")
-    left, right = at.alias("l"), at.alias("r")
+    at = at.join(mixed, "key")
     fits = "l.key = r.key and l.component <> r.component and l.node < r.node and "
     fits += f"100 * least(l.size, r.size) >= {least_pct} * greatest(l.size, r.size)"
-    pair = ["l.node as a", "r.node as b", "l.size as size_a", "r.size as size_b", "l.cut", "greatest(l.filled, r.filled) as filled"]
-    rest = left.join(right, F.expr(fits)).selectExpr(*pair).groupBy("a", "b", "size_a", "size_b", "cut", "filled").count()
-    # every filled fragment that is not the same in both holds a difference
-    most = f"(100 - {least_pct}) * (size_a + size_b) div (100 + {least_pct})"
-    rest = rest.groupBy("a", "b", "size_a", "size_b").agg(F.expr(f"every(filled - count <= {most})").alias("near"))
-    rest = rest.where("near").drop("near")
+    rest = at.alias("l").join(at.alias("r"), F.expr(fits))
+    rest = rest.selectExpr("l.node as a", "r.node as b", "l.size as size_a", "r.size as size_b").distinct()
     rest = stage(spark, rest, "candidates")
     if not rest.isEmpty():
         more = _counted_links(texts, rest, size, least_pct)
