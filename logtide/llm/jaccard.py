@@ -8,7 +8,8 @@ meet is counted fragment by fragment and summed per pair.
 
 Equal sets are one node.  Links are looked for between nodes only until they are
 in one component: first from each node to the middle of its group, then between
-the components that are left.
+the components that are left.  Nodes of one group that do not link with its middle
+can hardly link by what they have from it, so these meet on what they have besides.
 """
 
 from __future__ import annotations
@@ -209,20 +210,18 @@ def linked_documents(spark: SparkSession, docs: DataFrame, size: int = 5, least_
     met = stage(spark, met, "meetings")
 
     rare = stage(spark, _rarest(met, least_pct), "rarest")
-    links = stage(spark, _counted_links(texts, stage(spark, _stars(rare), "stars"), size, least_pct), "links")
+    stars = stage(spark, _overlaps(texts, stage(spark, _stars(rare), "stars"), size), "overlaps")
+    links = stars.where(_linked("overlap", "size_a", "size_b", least_pct)).select("a", "b")
     found = components(spark, links)
-    at = rare.join(found, "node", "left").select("key", "node", "size", F.coalesce("component", "node").alias("component"))
-    at = stage(spark, at, "open")
-    mixed = at.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("key")
-    at = at.join(mixed, "key")
-    fits = "l.key = r.key and l.component <> r.component and l.node < r.node and "
-    fits += f"100 * least(l.size, r.size) >= {least_pct} * greatest(l.size, r.size)"
-    rest = at.alias("l").join(at.alias("r"), F.expr(fits))
-    rest = rest.selectExpr("l.node as a", "r.node as b", "l.size as size_a", "r.size as size_b").distinct()
-    rest = stage(spark, rest, "candidates")
+    middle = stars.selectExpr("b as node", "a as hub", "overlap as inside")
+    at = rare.join(found, "node", "left").join(middle, "node", "left").selectExpr(
+        "key", "node", "size", "coalesce(component, node) as component", "coalesce(hub, node) as hub", "coalesce(inside, size) as inside"
+    )
+    at = stage(spark, _mixed(at, "key"), "open")
+    rest = stage(spark, _inside_pairs(at, least_pct).union(_outside_pairs(spark, texts, at, size, least_pct)).distinct(), "candidates")
     if not rest.isEmpty():
-        more = _counted_links(texts, rest, size, least_pct)
-        found = components(spark, links.union(more))
+        more = _overlaps(texts, rest, size).where(_linked("overlap", "size_a", "size_b", least_pct))
+        found = components(spark, links.union(more.select("a", "b")))
     groups = table.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
     groups = groups.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     roots = groups.groupBy("component").agg(F.min("least").alias("component_id"))
@@ -232,8 +231,61 @@ def linked_documents(spark: SparkSession, docs: DataFrame, size: int = 5, least_
     return out.select("doc_id", "n_shingles", own.alias("component_id"))
 
 
-def _counted_links(texts: DataFrame, pairs: DataFrame, size: int, least_pct: int, parts: int = 8) -> DataFrame:
-    """The pairs that link: overlaps are counted in each of ``parts`` fragments of the order, then summed."""
+def _mixed(at: DataFrame, *keys: str) -> DataFrame:
+    """Rows whose ``keys`` occur in more than one component."""
+    ends = at.groupBy(*keys).agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    return at.join(ends.where("low <> high").select(*keys), list(keys))
+
+
+def _may_link(least_pct: int) -> str:
+    return f"l.component <> r.component and 100 * least(l.size, r.size) >= {least_pct} * greatest(l.size, r.size)"
+
+
+PAIR = ("least(l.node, r.node) as a", "greatest(l.node, r.node) as b", "if(l.node < r.node, l.size, r.size) as size_a", "if(l.node < r.node, r.size, l.size) as size_b")
+
+
+def _inside_pairs(at: DataFrame, least_pct: int) -> DataFrame:
+    """Pairs that meet on a fragment and may link by shingles of their middle alone, or have different middles.
+
+    What two sets x and y of one middle m share within m is at most ``|x & m|``.
+    If x does not link with m, that is too little for any y as large as m.
+    """
+    hubs = at.groupBy("key").agg(F.min("hub").alias("low"), F.max("hub").alias("high")).where("low <> high").select("key")
+    several = at.join(hubs, "key")
+    apart = several.alias("l").join(several.alias("r"), F.expr(f"l.key = r.key and l.hub <> r.hub and l.node < r.node and {_may_link(least_pct)}"))
+    sizes = at.where("node = hub").selectExpr("node as hub", "size as hub_size").distinct()
+    small = at.join(sizes, "hub", "left").where("hub_size is null or size < hub_size")
+    enough = _linked("least(l.inside, r.inside)", "l.size", "r.size", least_pct)
+    within = small.alias("l").join(at.alias("r"), F.expr(f"l.key = r.key and l.hub = r.hub and {_may_link(least_pct)} and {enough}"))
+    return apart.selectExpr(*PAIR).union(within.selectExpr(*PAIR))
+
+
+def _outside_pairs(spark: SparkSession, texts: DataFrame, at: DataFrame, size: int, least_pct: int) -> DataFrame:
+    """Pairs of one middle that share a shingle which the middle lacks.
+
+    A set needs ``least_pct`` percent of its own size in common with a partner;
+    what the middle does not give must come from such shingles.  All but that
+    many, and one, of the rarest are enough to meet on.
+    """
+    nodes = _mixed(at, "key", "hub").where("node <> hub").select("node", "hub", "size", "inside", "component").distinct()
+    nodes = stage(spark, nodes, "beside")
+    pairs = nodes.selectExpr("hub as a", "node as b")
+    held = _both_held(texts, pairs, size).select(F.col("b").alias("node"), F.explode(F.array_except("held_b", "held_a")).alias("shingle"))
+    held = stage(spark, held.join(nodes, "node"), "outside")
+    often = held.groupBy("hub", "shingle").agg(F.count("*").alias("nodes"))
+    place = F.row_number().over(Window.partitionBy("node").orderBy("nodes", "shingle"))
+    needed = f"greatest(1, ({least_pct} * size + 99) div 100 - inside)"
+    held = held.join(often, ["hub", "shingle"]).withColumn("place", place).where(f"nodes > 1 and place <= size - inside - {needed} + 1")
+    held = stage(spark, held, "rare-outside")
+    meet = held.alias("l").join(held.alias("r"), F.expr(f"l.hub = r.hub and l.shingle = r.shingle and l.node < r.node and {_may_link(least_pct)}"))
+    return meet.selectExpr(*PAIR)
+
+
+def _both_held(texts: DataFrame, pairs: DataFrame, size: int, parts: int = 8) -> DataFrame:
+    """The shingles of both sets of each pair ``a``, ``b``, in ``parts`` fragments of the order.
+
+    A fragment is left out where ``b`` has none of its shingles.
+    """
     nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = KeyFilter(nodes, "node")
 
@@ -256,6 +308,10 @@ def _counted_links(texts: DataFrame, pairs: DataFrame, size: int, least_pct: int
     held = held.agg(F.first("held").alias("held"))
     a = held.select(F.col("node").alias("a"), "part", F.col("held").alias("held_a"))
     b = held.select(F.col("node").alias("b"), "part", F.col("held").alias("held_b"))
-    each = pairs.join(a, "a").join(b, ["b", "part"]).select("a", "b", "size_a", "size_b", F.size(F.array_intersect("held_a", "held_b")).alias("both"))
-    total = each.groupBy("a", "b", "size_a", "size_b").agg(F.sum("both").alias("overlap"))
-    return total.where(_linked("overlap", "size_a", "size_b", least_pct)).select("a", "b")
+    return pairs.join(b, "b").join(a, ["a", "part"], "left").withColumn("held_a", F.coalesce("held_a", F.array().cast("array<long>")))
+
+
+def _overlaps(texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+    """``pairs`` with their ``overlap``: counted fragment by fragment, then summed."""
+    each = _both_held(texts, pairs, size).select("a", "b", "size_a", "size_b", F.size(F.array_intersect("held_a", "held_b")).alias("both"))
+    return each.groupBy("a", "b", "size_a", "size_b").agg(F.sum("both").alias("overlap"))
