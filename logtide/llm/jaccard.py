@@ -210,7 +210,8 @@ def linked_documents(spark: SparkSession, docs: DataFrame, size: int = 5, least_
     met = stage(spark, met, "meetings")
 
     rare = stage(spark, _rarest(met, least_pct), "rarest")
-    stars = stage(spark, _overlaps(texts, stage(spark, _stars(rare), "stars"), size), "overlaps")
+    held = stage(spark, _held(texts, rare.select("node").distinct(), size), "held")
+    stars = stage(spark, _overlaps(held, stage(spark, _stars(rare), "stars")), "overlaps")
     links = stars.where(_linked("overlap", "size_a", "size_b", least_pct)).select("a", "b")
     found = components(spark, links)
     middle = stars.selectExpr("b as node", "a as hub", "overlap as inside")
@@ -218,9 +219,9 @@ def linked_documents(spark: SparkSession, docs: DataFrame, size: int = 5, least_
         "key", "node", "size", "coalesce(component, node) as component", "coalesce(hub, node) as hub", "coalesce(inside, size) as inside"
     )
     at = stage(spark, _mixed(at, "key"), "open")
-    rest = stage(spark, _inside_pairs(at, least_pct).union(_outside_pairs(spark, texts, at, size, least_pct)).distinct(), "candidates")
+    rest = stage(spark, _inside_pairs(at, least_pct).union(_outside_pairs(spark, held, at, least_pct)).distinct(), "candidates")
     if not rest.isEmpty():
-        more = _overlaps(texts, rest, size).where(_linked("overlap", "size_a", "size_b", least_pct))
+        more = _overlaps(held, rest).where(_linked("overlap", "size_a", "size_b", least_pct))
         found = components(spark, links.union(more.select("a", "b")))
     groups = table.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
     groups = groups.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -260,7 +261,7 @@ def _inside_pairs(at: DataFrame, least_pct: int) -> DataFrame:
     return apart.selectExpr(*PAIR).union(within.selectExpr(*PAIR))
 
 
-def _outside_pairs(spark: SparkSession, texts: DataFrame, at: DataFrame, size: int, least_pct: int) -> DataFrame:
+def _outside_pairs(spark: SparkSession, held: DataFrame, at: DataFrame, least_pct: int) -> DataFrame:
     """Pairs of one middle that share a shingle which the middle lacks.
 
     A set needs ``least_pct`` percent of its own size in common with a partner;
@@ -270,23 +271,19 @@ def _outside_pairs(spark: SparkSession, texts: DataFrame, at: DataFrame, size: i
     nodes = _mixed(at, "key", "hub").where("node <> hub").select("node", "hub", "size", "inside", "component").distinct()
     nodes = stage(spark, nodes, "beside")
     pairs = nodes.selectExpr("hub as a", "node as b")
-    held = _both_held(texts, pairs, size).select(F.col("b").alias("node"), F.explode(F.array_except("held_b", "held_a")).alias("shingle"))
-    held = stage(spark, held.join(nodes, "node"), "outside")
-    often = held.groupBy("hub", "shingle").agg(F.count("*").alias("nodes"))
+    beside = _both_held(held, pairs).select(F.col("b").alias("node"), F.explode(F.array_except("held_b", "held_a")).alias("shingle"))
+    beside = stage(spark, beside.join(nodes, "node"), "outside")
+    often = beside.groupBy("hub", "shingle").agg(F.count("*").alias("nodes"))
     place = F.row_number().over(Window.partitionBy("node").orderBy("nodes", "shingle"))
     needed = f"greatest(1, ({least_pct} * size + 99) div 100 - inside)"
-    held = held.join(often, ["hub", "shingle"]).withColumn("place", place).where(f"nodes > 1 and place <= size - inside - {needed} + 1")
-    held = stage(spark, held, "rare-outside")
-    meet = held.alias("l").join(held.alias("r"), F.expr(f"l.hub = r.hub and l.shingle = r.shingle and l.node < r.node and {_may_link(least_pct)}"))
+    beside = beside.join(often, ["hub", "shingle"]).withColumn("place", place).where(f"nodes > 1 and place <= size - inside - {needed} + 1")
+    beside = stage(spark, beside, "rare-outside")
+    meet = beside.alias("l").join(beside.alias("r"), F.expr(f"l.hub = r.hub and l.shingle = r.shingle and l.node < r.node and {_may_link(least_pct)}"))
     return meet.selectExpr(*PAIR)
 
 
-def _both_held(texts: DataFrame, pairs: DataFrame, size: int, parts: int = 8) -> DataFrame:
-    """The shingles of both sets of each pair ``a``, ``b``, in ``parts`` fragments of the order.
-
-    A fragment is left out where ``b`` has none of its shingles.
-    """
-    nodes = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+def _held(texts: DataFrame, nodes: DataFrame, size: int, parts: int = 8) -> DataFrame:
+    """The shingles of each of ``nodes``, in up to ``parts`` fragments of the order: ``node``, ``part``, ``held``."""
     wanted = KeyFilter(nodes, "node")
 
     def split(batches):
@@ -305,13 +302,17 @@ def _both_held(texts: DataFrame, pairs: DataFrame, size: int, parts: int = 8) ->
 
     # copies bring equal rows: one is kept for each set and part, before the rows of a pair are put together
     held = texts.mapInArrow(split, "node long, part int, held array<long>").join(nodes, "node", "left_semi").groupBy("node", "part")
-    held = held.agg(F.first("held").alias("held"))
+    return held.agg(F.first("held").alias("held"))
+
+
+def _both_held(held: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The shingles of both sets of each pair ``a``, ``b``, by fragment; those where ``b`` has none are left out."""
     a = held.select(F.col("node").alias("a"), "part", F.col("held").alias("held_a"))
     b = held.select(F.col("node").alias("b"), "part", F.col("held").alias("held_b"))
     return pairs.join(b, "b").join(a, ["a", "part"], "left").withColumn("held_a", F.coalesce("held_a", F.array().cast("array<long>")))
 
 
-def _overlaps(texts: DataFrame, pairs: DataFrame, size: int) -> DataFrame:
+def _overlaps(held: DataFrame, pairs: DataFrame) -> DataFrame:
     """``pairs`` with their ``overlap``: counted fragment by fragment, then summed."""
-    each = _both_held(texts, pairs, size).select("a", "b", "size_a", "size_b", F.size(F.array_intersect("held_a", "held_b")).alias("both"))
+    each = _both_held(held, pairs).select("a", "b", "size_a", "size_b", F.size(F.array_intersect("held_a", "held_b")).alias("both"))
     return each.groupBy("a", "b", "size_a", "size_b").agg(F.sum("both").alias("overlap"))
