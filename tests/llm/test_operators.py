@@ -196,3 +196,14 @@ def test_rows_without_an_id(spark):
     removed = sorted((r.doc_id or 0, r.n_removed) for r in substrings.remove_repeats(df).collect())
     assert removed == [(0, 0), (0, 0), (1, 0), (2, 40)]
     assert hashlib.sha256(b"").hexdigest() == df.limit(1).select(F.sha2(F.lit(""), 256)).first()[0]
+
+
+def test_links_beside_the_middle(spark):
+    """Near copies too far from the middle of their group still find each other."""
+    middle = [f"w{i}" for i in range(100)]
+    put = lambda words, *at: [f"new{i}" if i in at else w for i, w in enumerate(words)]
+    far = put(middle, 10, 25, 40, 55, 70)
+    rows = [middle, *(put(middle, i) for i in (15, 30, 45, 60, 75, 90)), far, put(far, 85)]
+    docs = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(rows)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in jaccard.linked_documents(spark, docs, 4, 85).collect()}
+    assert got == {i: 7 if i >= 7 else 0 for i in range(9)}
