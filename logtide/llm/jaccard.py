@@ -147,17 +147,31 @@ def _rarest(met: DataFrame, least_pct: int) -> DataFrame:
     return ranked.where(f"place <= shared - (filled - {differ}) + 1")
 
 
-def _stars(met: DataFrame) -> DataFrame:
-    """One pair for each set that meets others: with the one among them that has most company.
+def _stars(spark: SparkSession, met: DataFrame) -> DataFrame:
+    """Up to two pairs for each set that meets others, with sets ``a`` that can be its middle.
 
-    In a group of near copies this is the text they were copied from.
+    The first is the one among those it meets that has most company: in a
+    group of near copies the text they were copied from, or another copy where
+    a set does not meet that text.  The second is the most frequent
+    middle of those it meets, so that such a set finds the text as well.
     """
     company = met.groupBy("node").agg(F.sum("nodes").alias("company"))
     met = met.join(company, "node")
     hubs = met.groupBy("key").agg(F.max(F.struct("company", "node", "size")).alias("hub"))
     pairs = met.join(hubs, "key").where("hub.node <> node")
     best = pairs.groupBy("node").agg(F.first("size").alias("size"), F.max("hub").alias("hub"))
-    return best.selectExpr("hub.node as a", "node as b", "hub.size as size_a", "size as size_b")
+    near = stage(spark, best.selectExpr("hub.node as a", "node as b", "hub.size as size_a", "size as size_b"), "near")
+    far = near
+    for _ in range(2):  # to the middle's middle, up to four steps
+        up = far.selectExpr("b as a", "a as top", "size_a as size_top")
+        far = far.join(up, "a", "left").selectExpr("coalesce(top, a) as a", "b", "coalesce(size_top, size_a) as size_a", "size_b")
+    far = stage(spark, far, "far")
+    sets = far.groupBy("a", "size_a").agg(F.count("*").alias("sets"))
+    middles = far.select("a", F.col("b").alias("node")).union(sets.select("a", F.col("a").alias("node"))).distinct().join(sets, "a")
+    middles = met.select("key", "node").join(middles, "node").groupBy("key").agg(F.max(F.struct("sets", "a", "size_a")).alias("middle"))
+    often = met.join(middles, "key").groupBy("node").agg(F.first("size").alias("size_b"), F.max("middle").alias("middle"))
+    often = often.selectExpr("middle.a as a", "node as b", "middle.size_a as size_a", "size_b").where("a <> b")
+    return near.union(often).distinct()
 
 
 def _linked(overlap: str, size_a: str, size_b: str, least_pct: int) -> str:
@@ -211,12 +225,15 @@ def linked_documents(spark: SparkSession, docs: DataFrame, size: int = 5, least_
 
     rare = stage(spark, _rarest(met, least_pct), "rarest")
     held = stage(spark, _held(texts, rare.select("node").distinct(), size), "held")
-    stars = stage(spark, _overlaps(held, stage(spark, _stars(rare), "stars")), "overlaps")
+    stars = stage(spark, _overlaps(held, stage(spark, _stars(spark, rare), "stars")), "overlaps")
     links = stars.where(_linked("overlap", "size_a", "size_b", least_pct)).select("a", "b")
     found = components(spark, links)
-    middle = stars.selectExpr("b as node", "a as hub", "overlap as inside")
+    sets = stars.groupBy("a").agg(F.count("*").alias("sets"))
+    best = F.struct(F.expr("2 * overlap >= size_b").alias("half"), "sets", "overlap", "size_a", "a")
+    middle = stars.join(sets, "a").groupBy(F.col("b").alias("node")).agg(F.max(best).alias("middle"))
     at = rare.join(found, "node", "left").join(middle, "node", "left").selectExpr(
-        "key", "node", "size", "coalesce(component, node) as component", "coalesce(hub, node) as hub", "coalesce(inside, size) as inside"
+        "key", "node", "size", "coalesce(component, node) as component", "coalesce(middle.a, node) as hub",
+        "coalesce(middle.overlap, size) as inside", "coalesce(middle.size_a, size) as hub_size",
     )
     at = stage(spark, _mixed(at, "key"), "open")
     rest = stage(spark, _inside_pairs(at, least_pct).union(_outside_pairs(spark, held, at, least_pct)).distinct(), "candidates")
@@ -254,8 +271,7 @@ def _inside_pairs(at: DataFrame, least_pct: int) -> DataFrame:
     hubs = at.groupBy("key").agg(F.min("hub").alias("low"), F.max("hub").alias("high")).where("low <> high").select("key")
     several = at.join(hubs, "key")
     apart = several.alias("l").join(several.alias("r"), F.expr(f"l.key = r.key and l.hub <> r.hub and l.node < r.node and {_may_link(least_pct)}"))
-    sizes = at.where("node = hub").selectExpr("node as hub", "size as hub_size").distinct()
-    small = at.join(sizes, "hub", "left").where("hub_size is null or size < hub_size")
+    small = at.where("size < hub_size")
     enough = _linked("least(l.inside, r.inside)", "l.size", "r.size", least_pct)
     within = small.alias("l").join(at.alias("r"), F.expr(f"l.key = r.key and l.hub = r.hub and {_may_link(least_pct)} and {enough}"))
     return apart.selectExpr(*PAIR).union(within.selectExpr(*PAIR))
