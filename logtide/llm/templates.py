@@ -2,12 +2,14 @@
 
 Numbers, units and names are replaced by typed placeholders, so that a
 question still matches when it was asked again with other values.  Windows of
-the resulting templates are joined by hash.  What stands in the slots must then
-agree: one value of the benchmark item is always replaced by the same value.
+the resulting templates are joined by hash.  What stands in the slots must then agree: one value
+of the benchmark item is always replaced by the same value.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -27,16 +29,16 @@ MARKS = np.array([b < 128 and not SPACE[b] and not chr(b).isalnum() for b in ran
 NUMBER, UNIT, NAME = (np.uint64(x) for x in (1, 2, 3))
 
 
-def template(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
-    """Words without punctuation, their codes with placeholders, and which of them are slots.
+def readings(texts: pa.Array) -> tuple[Words, list[tuple[np.ndarray, np.ndarray]]]:
+    """Words without punctuation; for each reading their codes with placeholders, and which of them are slots.
 
     A word that starts with a digit is a number, a unit of measure after a
-    number a unit, and a capitalised word after an uncapitalised one a name.
+    number a unit, and a capitalised word between uncapitalised ones a name.
     """
     words = Words(texts, fold=True, skip=MARKS)
     codes = words.codes()
     if not len(codes):
-        return words, codes, np.zeros(0, bool)
+        return words, []
     head = words.data[words.start]
     digit = (head >= 48) & (head <= 57)
     capital = (head >= 65) & (head <= 90)
@@ -47,61 +49,122 @@ def template(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     before = lambda x: np.append(False, x[:-1]) & after
     unit = units & before(digit)
     lower = (head >= 97) & (head <= 122)
-    # A sentence also starts with a capital; there the word before ends with a mark, which is gone here, so only
-    # names inside a run of uncapitalised words count.
-    name = capital & before(lower) & np.append(lower[1:], False)
-    out = codes.copy()
-    out[digit], out[unit], out[name] = NUMBER, UNIT, NAME
-    return words, mix(out), digit | unit | name
+    inner = capital & before(lower) & np.append(lower[1:], False)
+    valued = codes.copy()
+    valued[digit], valued[unit] = NUMBER, UNIT
+    return words, [(mix(np.where(inner, NAME, valued)), digit | unit | inner)]
 
 
 def _windows(table: DataFrame, key: str, size: int, literals: int, wanted: KeyFilter | None = None) -> DataFrame:
-    """Template windows with at least ``literals`` words that are no slots: key, window hash, slot values."""
+    """Windows of every reading: key, reading, length, window hash, position and slot values.
+
+    Windows with slots have at least ``literals`` other words.
+    """
 
     def cut(batches):
         for part in chunks(batches):
-            words, codes, slot = template(part.column("text"))
-            starts = window_starts(words.first, size)
-            hashes = window_codes(codes, size)[starts] if len(starts) else np.empty(0, np.uint64)
-            filled = np.concatenate(([0], np.cumsum(slot)))
-            good = filled[starts + size] - filled[starts] <= size - literals if len(starts) else np.zeros(0, bool)
-            if wanted is not None:
-                good &= wanted.may_hold(hashes)
-            starts, hashes = starts[good], hashes[good]
+            words, read = readings(part.column("text"))
             raw = words.codes().view(np.int64)
-            values = [raw[s : s + size][slot[s : s + size]] for s in starts]
-            of = words.text_of[starts]
-            yield pa.RecordBatch.from_arrays(
-                [part.column(key).take(pa.array(of)), pa.array(hashes.view(np.int64)), pa.array(values, pa.list_(pa.int64()))],
-                names=[key, "window", "slots"],
-            )
-
-    return table.select(key, "text").mapInArrow(cut, f"{key} long, window long, slots array<long>")
+            for reading, length in [(i, size) for i in range(len(read))]:
+                codes, slot = read[reading]
+                starts = window_starts(words.first, length)
+                if not len(starts):
+                    continue
+                hashes = mix(window_codes(codes, length)[starts] + np.uint64(reading))
+                filled = np.concatenate(([0], np.cumsum(slot)))
+                slots = filled[starts + length] - filled[starts]
+                good = (slots == 0) | (slots <= length - literals)
+                if wanted is not None:
+                    good &= wanted.may_hold(hashes)
+                starts, hashes = starts[good], hashes[good]
+                of = words.text_of[starts]
+                values = [raw[s : s + length][slot[s : s + length]] for s in starts]
+                same = lambda x: pa.array(np.full(len(starts), x, np.int32))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        part.column(key).take(pa.array(of)), same(reading), same(length), pa.array(hashes.view(np.int64)),
+                        pa.array((starts - words.first[of]).astype(np.int32)), pa.array(values, pa.list_(pa.int64())),
+                    ],
+                    names=[key, "reading", "length", "window", "at", "slots"],
+                )
+
+    return table.select(key, "text").mapInArrow(cut, f"{key} long, reading int, length int, window long, at int, slots array<long>")
+
+
+def _alike(found: list[dict]) -> float:
+    """Share of the item's slot values that are always replaced by the same value (1 without slots)."""
+    values = defaultdict(set)
+    for x in found:
+        for expected, value in zip(x["expected"], x["slots"]):
+            values[expected].add(value)
+    return sum(len(v) == 1 for v in values.values()) / len(values) if values else 1.0
+
+
+def _longest(found: list[dict]) -> int:
+    """Most words in a row that the windows of one copy cover."""
+    most = begin = end = 0
+    for at, length in sorted({(x["item_at"], x["length"]) for x in found}):
+        begin = begin if at <= end else at
+        end = at + length
+        most = max(most, end - begin)
+    return most
+
+
+def _match(found: list[dict], excerpt: int, least_covered: float, least_consistent: float) -> tuple[float, int, float] | None:
+    """Covered share, number of windows and consistency in the first reading by which a document holds an item."""
+    by_reading = defaultdict(list)
+    for x in found:
+        by_reading[x["reading"]].append(x)
+    for _, rows in sorted(by_reading.items()):
+        copies = defaultdict(list)
+        for x in rows:
+            copies[x["doc_at"] - x["item_at"]].append(x)
+        held, consistent, longest = set(), 0.0, 0
+        for i, copy in enumerate([rows, *copies.values()]):
+            if (alike := _alike(rows)) >= least_consistent:
+                held |= {x["window"] for x in copy}
+                consistent = max(consistent, alike)
+                longest = max(longest, _longest(copy) if i else 0)
+        covered = len(held) / rows[0]["windows"]
+        if held and (covered >= least_covered or longest >= excerpt):
+            return covered, len(held), consistent
+    return None
 
 
 def benchmark_leaks(
-    docs: DataFrame, benchmark: DataFrame, size: int = 8, literals: int = 5, least_covered: float = 0.5, least_consistent: float = 0.8
+    docs: DataFrame, benchmark: DataFrame, size: int = 8, literals: int = 5, least_covered: float = 0.5, least_consistent: float = 0.8,
+    excerpt: int = 13,
 ) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds, perhaps with other values.
 
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` has ``item_id`` and
-    ``text``; other columns are ignored.  ``covered`` is the share of the item's
-    distinct template windows found in the document, ``consistent`` the share of
-    slot values that are always replaced alike (1 without slots).  Items with
-    fewer than ``size`` words, null texts and rows without an id match nothing.
-    Repeated rows count once.
+    ``text``; other columns are ignored.  A document holds an item if it has the
+    share ``least_covered`` of the item's distinct windows, or ``excerpt`` words of
+    it in a row.  ``covered`` is the share of windows found, ``consistent`` the
+    share of slot values that are always replaced alike (1 without slots), both in
+    the most exact reading that matches.  Items with fewer than ``size`` words,
+    null texts and rows without an id match nothing.  Repeated rows count once.
     """
-    items = _windows(benchmark.where("item_id is not null"), "item_id", size, literals).groupBy("item_id", "window").agg(
-        F.min("slots").alias("expected")
-    )
-    items = items.withColumn("windows", F.count("*").over(Window.partitionBy("item_id")))
+    items = _windows(benchmark.where("item_id is not null"), "item_id", size, literals)
+    items = items.groupBy("item_id", "reading", "length", "window", F.col("at").alias("item_at")).agg(F.min("slots").alias("expected"))
+    of_item = Window.partitionBy("item_id", "reading")
+    items = items.withColumn("windows", F.size(F.collect_set("window").over(of_item)))
     found = _windows(docs.where("doc_id is not null"), "doc_id", size, literals, KeyFilter(items, "window"))
-    pairs = found.join(items, "window")
-    windows = pairs.groupBy("doc_id", "item_id").agg(
-        (F.count_distinct("window") / F.first("windows")).alias("covered"), F.count_distinct("window").alias("n_windows")
-    )
-    slots = pairs.select("doc_id", "item_id", F.explode(F.arrays_zip("expected", "slots")).alias("s"))
-    values = slots.groupBy("doc_id", "item_id", "s.expected").agg((F.min("s.slots") == F.max("s.slots")).cast("int").alias("alike"))
-    alike = values.groupBy("doc_id", "item_id").agg(F.avg("alike").alias("consistent"))
-    out = windows.join(alike, ["doc_id", "item_id"], "left").fillna(1.0, ["consistent"])
-    return out.where((F.col("covered") >= least_covered) & (F.col("consistent") >= least_consistent))
+    found = found.select("doc_id", "window", F.col("at").alias("doc_at"), "slots")
+    row = F.struct("reading", "length", "window", "windows", "item_at", "doc_at", "expected", "slots")
+    pairs = found.join(items, "window").groupBy("doc_id", "item_id").agg(F.collect_list(row).alias("found"))
+
+    def judge(batches):
+        for batch in batches:
+            for i in range(0, batch.num_rows, 64):
+                part = batch.slice(i, 64)
+                matches = [_match(x.as_py(), excerpt, least_covered, least_consistent) for x in part.column("found")]
+                part = part.select(["doc_id", "item_id"]).filter(pa.array([m is not None for m in matches]))
+                columns = list(zip(*filter(None, matches))) or [[], [], []]
+                kinds = (pa.float64(), pa.int64(), pa.float64())
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns, *(pa.array(c, k) for c, k in zip(columns, kinds))],
+                    names=["doc_id", "item_id", "covered", "n_windows", "consistent"],
+                )
+
+    return pairs.mapInArrow(judge, "doc_id long, item_id long, covered double, n_windows long, consistent double")

@@ -117,6 +117,17 @@ def test_benchmark_leaks(spark):
     assert [r.doc_id for r in got] == [1]
 
 
+def leaks(spark, docs, items):
+    make = lambda key, texts: spark.createDataFrame(list(enumerate(texts)), f"{key} long, text string")
+    return {(r.doc_id, r.item_id) for r in templates.benchmark_leaks(make("doc_id", docs), make("item_id", items)).collect()}
+
+
+def test_leaks_of_excerpts(spark):
+    """Thirteen words in a row are enough, however long the item is."""
+    words = [f"w{i}" for i in range(90)]
+    assert leaks(spark, ["before " + " ".join(words[40 : 40 + n]) + " after" for n in (12, 13, 25)], [" ".join(words)]) == {(1, 0), (2, 0)}
+
+
 def test_toxicity_ignores_group_names(spark):
     rnd = random.Random(3)
     plain = [f"word{i}" for i in range(50)]
