@@ -2,8 +2,8 @@
 
 Numbers, units and names are replaced by typed placeholders, so that a
 question still matches when it was asked again with other values.  Windows of
-the resulting templates are joined by hash.  What stands in the slots must then agree: one value
-of the benchmark item is always replaced by the same value.
+the resulting templates are joined by hash.  What stands in the slots must then agree: within one copy, a
+value of the benchmark item is always replaced by the same value.
 """
 
 from __future__ import annotations
@@ -120,8 +120,9 @@ def _match(found: list[dict], excerpt: int, least_covered: float, least_consiste
         for x in rows:
             copies[x["doc_at"] - x["item_at"]].append(x)
         held, consistent, longest = set(), 0.0, 0
+        # A copy with words put in or left out is several copies here, so the document as a whole counts, too.
         for i, copy in enumerate([rows, *copies.values()]):
-            if (alike := _alike(rows)) >= least_consistent:
+            if (alike := _alike(copy)) >= least_consistent:
                 held |= {x["window"] for x in copy}
                 consistent = max(consistent, alike)
                 longest = max(longest, _longest(copy) if i else 0)

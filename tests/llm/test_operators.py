@@ -128,6 +128,12 @@ def test_leaks_of_excerpts(spark):
     assert leaks(spark, ["before " + " ".join(words[40 : 40 + n]) + " after" for n in (12, 13, 25)], [" ".join(words)]) == {(1, 0), (2, 0)}
 
 
+def test_leaks_beside_a_variant(spark):
+    """Each copy in a document has slot values of its own."""
+    item = "Tom has 12 red apples and he gives 5 of them to his friend Anna before he walks home alone"
+    assert leaks(spark, [item + ". " + item.replace("12", "40").replace("5", "9")], [item]) == {(0, 0)}
+
+
 def test_toxicity_ignores_group_names(spark):
     rnd = random.Random(3)
     plain = [f"word{i}" for i in range(50)]
