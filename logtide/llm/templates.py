@@ -1,8 +1,9 @@
 """Benchmark decontamination on templates.
 
-Numbers, units and names are replaced by typed placeholders, so that a
-question still matches when it was asked again with other values.  Windows of
-the resulting templates are joined by hash.  What stands in the slots must then agree: within one copy, a
+A text is read in several ways, from its exact words to one in which numbers,
+units and names are replaced by typed placeholders, so that a question still
+matches when it was asked again with other values.  Windows of each reading are
+joined by hash.  What stands in the slots must then agree: within one copy, a
 value of the benchmark item is always replaced by the same value.
 """
 
@@ -32,8 +33,11 @@ NUMBER, UNIT, NAME = (np.uint64(x) for x in (1, 2, 3))
 def readings(texts: pa.Array) -> tuple[Words, list[tuple[np.ndarray, np.ndarray]]]:
     """Words without punctuation; for each reading their codes with placeholders, and which of them are slots.
 
-    A word that starts with a digit is a number, a unit of measure after a
-    number a unit, and a capitalised word between uncapitalised ones a name.
+    The first reading has no slots.  In the second, words that start with a digit
+    are numbers, and units of measure after a number units.  The third adds names:
+    capitalised words between uncapitalised ones.  Names also start and end
+    sentences, where they look like any first word; the last reading takes every
+    capitalised word for a name.
     """
     words = Words(texts, fold=True, skip=MARKS)
     codes = words.codes()
@@ -52,7 +56,10 @@ def readings(texts: pa.Array) -> tuple[Words, list[tuple[np.ndarray, np.ndarray]
     inner = capital & before(lower) & np.append(lower[1:], False)
     valued = codes.copy()
     valued[digit], valued[unit] = NUMBER, UNIT
-    return words, [(mix(np.where(inner, NAME, valued)), digit | unit | inner)]
+    out = [(mix(codes), np.zeros(len(codes), bool))]
+    for name in (np.zeros(len(codes), bool), inner, capital):
+        out.append((mix(np.where(name, NAME, valued)), digit | unit | name))
+    return words, out
 
 
 def _windows(table: DataFrame, key: str, size: int, literals: int, wanted: KeyFilter | None = None) -> DataFrame:

@@ -134,6 +134,13 @@ def test_leaks_beside_a_variant(spark):
     assert leaks(spark, [item + ". " + item.replace("12", "40").replace("5", "9")], [item]) == {(0, 0)}
 
 
+def test_leaks_with_other_names(spark):
+    """Names may start and end sentences, and copies may be in lower case."""
+    item = "Tom has 5 apples and gives 2 to Anna. How many apples does Tom have left?"
+    other = "Ben has 7 apples and gives 3 to Lucy. How many apples does Ben have left?"
+    assert leaks(spark, [other, item.lower()], [item]) == {(0, 0), (1, 0)}
+
+
 def test_toxicity_ignores_group_names(spark):
     rnd = random.Random(3)
     plain = [f"word{i}" for i in range(50)]
