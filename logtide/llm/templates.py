@@ -62,19 +62,26 @@ def readings(texts: pa.Array) -> tuple[Words, list[tuple[np.ndarray, np.ndarray]
     return words, out
 
 
-def _windows(table: DataFrame, key: str, size: int, literals: int, wanted: KeyFilter | None = None) -> DataFrame:
+def _windows(
+    table: DataFrame, key: str, size: int, literals: int, shorter: list[int] | None = None, wanted: KeyFilter | None = None
+) -> DataFrame:
     """Windows of every reading: key, reading, length, window hash, position and slot values.
 
-    Windows with slots have at least ``literals`` other words.
+    Windows with slots have at least ``literals`` other words.  Exact windows of
+    the lengths ``shorter`` are added; without that list, a text of fewer than
+    ``size`` words is one window.
     """
 
     def cut(batches):
         for part in chunks(batches):
             words, read = readings(part.column("text"))
             raw = words.codes().view(np.int64)
-            for reading, length in [(i, size) for i in range(len(read))]:
+            lengths = range(1, size) if shorter is None else shorter
+            for reading, length in [*((i, size) for i in range(len(read))), *((0, n) for n in lengths if read)]:
                 codes, slot = read[reading]
                 starts = window_starts(words.first, length)
+                if length < size and shorter is None:
+                    starts = starts[words.counts[words.text_of[starts]] == length]
                 if not len(starts):
                     continue
                 hashes = mix(window_codes(codes, length)[starts] + np.uint64(reading))
@@ -150,14 +157,16 @@ def benchmark_leaks(
     share ``least_covered`` of the item's distinct windows, or ``excerpt`` words of
     it in a row.  ``covered`` is the share of windows found, ``consistent`` the
     share of slot values that are always replaced alike (1 without slots), both in
-    the most exact reading that matches.  Items with fewer than ``size`` words,
-    null texts and rows without an id match nothing.  Repeated rows count once.
+    the most exact reading that matches.  Items with fewer than ``size`` words match
+    where all their words stand in a row.  Null texts and rows without an id match
+    nothing.  Repeated rows count once.
     """
     items = _windows(benchmark.where("item_id is not null"), "item_id", size, literals)
     items = items.groupBy("item_id", "reading", "length", "window", F.col("at").alias("item_at")).agg(F.min("slots").alias("expected"))
     of_item = Window.partitionBy("item_id", "reading")
     items = items.withColumn("windows", F.size(F.collect_set("window").over(of_item)))
-    found = _windows(docs.where("doc_id is not null"), "doc_id", size, literals, KeyFilter(items, "window"))
+    shorter = [r.length for r in items.where(F.col("length") < size).select("length").distinct().collect()]
+    found = _windows(docs.where("doc_id is not null"), "doc_id", size, literals, shorter, KeyFilter(items, "window"))
     found = found.select("doc_id", "window", F.col("at").alias("doc_at"), "slots")
     row = F.struct("reading", "length", "window", "windows", "item_at", "doc_at", "expected", "slots")
     pairs = found.join(items, "window").groupBy("doc_id", "item_id").agg(F.collect_list(row).alias("found"))

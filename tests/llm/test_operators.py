@@ -141,6 +141,13 @@ def test_leaks_with_other_names(spark):
     assert leaks(spark, [other, item.lower()], [item]) == {(0, 0), (1, 0)}
 
 
+def test_leaks_of_short_and_dense_items(spark):
+    """Items without a template are found by their exact words."""
+    items = ["What is the capital of France?", "1 2 3 5 8 13 21 34 55 89", "?!"]
+    docs = ["Well: what is the capital of France? Paris", "Go on: 1 2 3 5 8 13 21 34 55 89 ...", "what is the capital of Spain?", "2 4 6 8 10 12 14 16 18 20"]
+    assert leaks(spark, docs, items) == {(0, 0), (1, 1)}
+
+
 def test_toxicity_ignores_group_names(spark):
     rnd = random.Random(3)
     plain = [f"word{i}" for i in range(50)]
