@@ -32,7 +32,7 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 #: Sites let in or kept out whatever the classifier says.
 SITE_RULES = (
-    url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "example.org", "/es/"), url_filter.Rule("allow", "example.org", "/en/1"),
+    url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "example.org", "/es/"), url_filter.Rule("block", "example.org", "/en/1"),
     url_filter.Rule("allow", "com", "/fr/"), url_filter.Rule("block", "com", "/de/"),
 )
 

@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtide.llm import (
-    jaccard, mixing, quality, repetition, secret_scan, sharding, substrings, templates, toxicity, url_filter,
+    jaccard, mixing, quality, queries, repetition, secret_scan, sharding, substrings, templates, toxicity, url_filter,
 )
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -200,12 +200,15 @@ def test_mix(spark, docs):
 
 def test_urls(spark):
     pages = [(1, "https://Www.Example.ORG/en/1?x"), (2, "http://a.example.org/es/"), (3, "http://casino-bets.example.net"), (4, None), (5, "no url"), (6, "http://x.com")]
-    rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "example.org", "/es/"), url_filter.Rule("allow", "example.org", "/en/1")]
+    rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "example.org", "/es/"), url_filter.Rule("block", "example.org", "/en/1")]
     model = url_filter.train_url_model(url_filter.example_urls(spark))
     rows = {r.page_id: r for r in url_filter.filter_urls(spark.createDataFrame(pages, "page_id long, url string"), rules, model).collect()}
-    assert (rows[1].host, rows[1].path, rows[1].rule, rows[1].verdict) == ("www.example.org", "/en/1", "example.org/en/1", "allow")
+    assert (rows[1].host, rows[1].path, rows[1].rule, rows[1].verdict) == ("www.example.org", "/en/1", "example.org/en/1", "block")
     assert (rows[2].rule, rows[2].verdict) == ("example.org/es/", "block") and rows[3].rule is None and rows[3].verdict == "block"
     assert (rows[4].host, rows[4].path) == (rows[5].host, rows[5].path) == ("", "") and (rows[6].host, rows[6].path) == ("x.com", "")
+    pages = [(1, "https://www.example.org/en/177.html"), (2, "https://www.example.org/en/277.html")]
+    rows = url_filter.filter_urls(spark.createDataFrame(pages, "page_id long, url string"), queries.SITE_RULES, model).collect()
+    assert {r.page_id: r.verdict for r in rows} == {1: "block", 2: "allow"}
 
 
 def test_empty_tables(spark):
