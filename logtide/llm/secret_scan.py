@@ -57,8 +57,8 @@ def _query(items: list):
     parts, run = [], ""
     for name, value in [*items, (None, None)]:
         name = str(name)
-        if name == "LITERAL":
-            run += chr(value).lower() if value < 128 else " "
+        if name == "LITERAL" and value < 128:
+            run += chr(value).lower()
             continue
         parts += [run[i : i + 3] for i in range(len(run) - 2)]
         run = ""

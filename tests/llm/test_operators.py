@@ -101,6 +101,9 @@ def test_secrets(spark):
     assert ("github", 0, 44) in spans[3] and spans[4] == spans[5] == [] and spans[6] == [("assign", 0, 20)]
     assert secret_scan.trigram_query("[0-9a-f]+") is None
     assert secret_scan.trigram_query("(?:abcd|xyz)1?") == ("and", [("or", [("and", ["abc", "bcd"]), ("and", ["xyz"])])])
+    own = [secret_scan.Rule("own", "contraseña=[a-z]+")]
+    text = spark.createDataFrame([(1, "la contraseña=abcdef")], "doc_id long, text string")  # made up, too
+    assert secret_scan.find_secrets(text, own).first().start == [3]
 
 
 def test_benchmark_leaks(spark):
