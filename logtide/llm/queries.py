@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtide.config import table_path
-from logtide.llm import jaccard, mixing, quality, repetition, secret_scan, sharding, substrings, templates, toxicity, url_filter
+from logtide.llm import (
+    jaccard, language, mixing, quality, repetition, secret_scan, sharding, substrings, templates, toxicity, url_filter, vector_codes,
+)
 from logtide.llm.labels import fold
+from logtide.sinks.staging import stage
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +91,21 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Copies of each document for a mix with the sources weighted 5, 2 and 1 in turn."""
     mix = mixing.mix_sources(spark, read(spark, folder, "documents"))
     return mix.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of every document, from a network that never saw one fold of four."""
+    docs, held = read(spark, folder, "documents"), toxicity.held_out_fold(4, 2)
+    model = language.train_languages(docs, fold(F.col("doc_id"), 4) != 2)
+    return language.identify_languages(docs, model).withColumn("held_out", held).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Codes of all embeddings, two hexadecimal digits a part, and the error of each and of its label."""
+    made = vector_codes.compress_vectors(spark, read(spark, folder, "embeddings"))
+    errors = made.codes.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    errors = stage(spark, errors, "label-errors")  # Spark knows its size when it plans the join
+    code = F.array_join(F.transform("code", lambda x: F.lower(F.lpad(F.hex(x), 2, "0"))), "").alias("code")
+    return made.codes.join(errors, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code, "error", "label_error", F.lit(made.digest()).alias("codebooks_sha256")
+    )
