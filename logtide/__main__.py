@@ -1,7 +1,7 @@
 """Command-line entry points.
 
     python -m logtide insights --topic T --dimension D --snapshot S --database DB --table TB --serving SV
-    python -m logtide trends   --topic T --out O --checkpoint C [--starting-offsets earliest] [--once]
+    python -m logtide trends   --topic T --out O --checkpoint C [--starting-offsets earliest] [--max-messages N] [--once]
     python -m logtide ingest   --logs L --out O --checkpoint C [--once]
     python -m logtide run NAME --tables DIR [--rows N]
 
@@ -46,7 +46,8 @@ def cmd_trends(args) -> int:
     out = TrendOutputs(base=args.out, result_topic=args.result_topic, late_topic=args.late_topic, kafka=_kafka(args))
     q = start_trend_stream(
         spark, out, checkpoint=args.checkpoint, source_path=args.topic, kafka=_kafka(args), topic=args.kafka_topic,
-        starting_offsets=args.starting_offsets, available_now=args.once,
+        starting_offsets=args.starting_offsets, available_now=args.once, max_messages=args.max_messages,
+        partitions=range(args.partitions) if args.partitions else None, idle_ms=args.idle_seconds * 1000,
     )
     q.awaitTermination()
     return 0
@@ -97,6 +98,9 @@ def main(argv: list[str] | None = None) -> int:
     s.add_argument("--result-topic", default="trend-topics-result")
     s.add_argument("--late-topic", default="trend-topics-late-events")
     s.add_argument("--once", action="store_true", help="process what is available, then stop")
+    s.add_argument("--max-messages", type=int, help="most messages that a micro-batch reads")
+    s.add_argument("--partitions", type=int, help="number of partitions of the Kafka topic")
+    s.add_argument("--idle-seconds", type=int, default=600, help="silence after which a partition no longer holds others back")
     s.set_defaults(fn=cmd_trends)
 
     s = sub.add_parser("ingest", help="forward rotated log files to the access topic")

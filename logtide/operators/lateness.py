@@ -18,7 +18,7 @@ are aggregated by ``(endpoint, minute, c)`` before any window expansion.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtide.config import WATERMARK_DELAY_MS, WINDOW_SIZE_MS
@@ -98,6 +98,31 @@ def closed_windows(classified: DataFrame, size_ms: int = WINDOW_SIZE_MS, delay_m
     )
 
 
+def closing_events(classified: DataFrame, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
+    """Events that closed windows: ``minute`` (end of the last window each one closed, in
+    epoch minutes), event time ``t`` and ``arrival``.
+
+    Only an event later than all before it can close windows.  Of those that
+    reach the same minute, the first one in arrival order comes back.
+    """
+    ahead = classified.where(F.col("max_before").isNull() | (F.col("t") > F.col("max_before")))
+    minute = F.floor((F.col("t") - F.lit(delay_ms)) / F.lit(MINUTE_MS)).cast("long").alias("minute")
+    first = F.min(F.struct("t", "arrival")).alias("first")
+    return ahead.groupBy(minute).agg(first).select("minute", "first.t", "first.arrival")
+
+
+def closed_at(windows: DataFrame, closings: DataFrame) -> DataFrame:
+    """``windows`` with ``closed_at``, the broker time of the event that closed each, and ``delay_ms`` since its end."""
+    first = closings.groupBy("minute").agg(F.min(F.struct("t", "arrival")).alias("first"))
+    ends = windows.withColumn("minute", (F.unix_seconds("window_end") / 60).cast("long"))
+    # one row for each minute of the topic; the closing event is the first one that reached the end or a later minute
+    later = Window.orderBy("minute").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    every = ends.select("minute").distinct().join(first, "minute", "full").withColumn("first", F.first("first", ignorenulls=True).over(later))
+    closed = F.col("first.arrival")
+    delay = F.floor((F.unix_micros(closed) - F.unix_micros("window_end")) / 1000).cast("long")
+    return ends.join(every, "minute").select(*windows.columns, closed.alias("closed_at"), delay.alias("delay_ms"))
+
+
 def trend_correction(classified: DataFrame, size_ms: int = WINDOW_SIZE_MS, delay_ms: int = WATERMARK_DELAY_MS) -> DataFrame:
     """Closed windows where the stream under-counted because events arrived
     after the window closed."""

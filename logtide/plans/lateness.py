@@ -55,35 +55,6 @@ def trend_correction(spark: SparkSession, base: str) -> DataFrame:
     return lt.trend_correction(_classified(spark, base))
 
 
-#: The hopping-window count as one SQL statement over a view of strict events
-#: that carry the watermark they saw (``max_before``) and the greatest event
-#: time of the input (``max_total``).  Spark's ``window(ts, size, slide)``
-#: takes the size before the slide (a HOP form names the slide first).
-HOP_COUNT_SQL = """
-SELECT w.start AS window_start, w.end AS window_end, endpoint, count(*) AS cnt
-FROM (
-  SELECT window(ts, '10 minutes', '1 minute') AS w, endpoint, max_before, max_total
-  FROM watermarked_events
-)
-WHERE (max_before IS NULL OR unix_millis(w.end) > max_before - 30000)
-  AND unix_millis(w.end) <= max_total - 30000
-GROUP BY w.start, w.end, endpoint
-"""
-
-
-def hop_count_sql(spark: SparkSession, base: str, print_rows: int = 20) -> DataFrame:
-    """The trend count as one SQL statement over the watermarked event view,
-    printed to the console (first ``print_rows`` rows, newest windows first)."""
-    from logtide.sinks.console import show
-
-    strict = stage(spark, ev.strict_events(tables.access_topic(spark, base)), "strict-events")
-    lt.with_watermark(strict).createOrReplaceTempView("watermarked_events")
-    counts = stage(spark, spark.sql(HOP_COUNT_SQL), "hop-counts")
-    if print_rows:
-        show(counts.orderBy(F.col("window_end").desc(), "endpoint"), print_rows)
-    return counts
-
-
 def count_events_behind_watermark(spark: SparkSession, base: str) -> DataFrame:
     """Count events behind the watermark of earlier count-event arrivals."""
     counts = stage(spark, ev.count_events(tables.access_topic(spark, base)).withColumnRenamed("ts_ms", "t"), "count-events")

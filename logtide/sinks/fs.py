@@ -52,3 +52,11 @@ def delete(spark: SparkSession, path: str) -> None:
     fs, p = _fs(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder the caller created itself."""
+    fs, p = _fs(spark, target)
+    fs.mkdirs(p.getParent())
+    if not fs.rename(_fs(spark, source)[1], p):
+        raise OSError(f"cannot rename {source} to {target}")

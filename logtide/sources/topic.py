@@ -110,6 +110,17 @@ def read_topic_stream(
     return reader.parquet(stream_path(path))
 
 
+def stored_partitions(spark: SparkSession, path: str) -> list[int]:
+    """Partition numbers of a stored topic (only that column is read)."""
+    rows = spark.read.schema(TOPIC).parquet(stream_path(path)).select("partition").distinct().collect()
+    return sorted(r.partition for r in rows)
+
+
+def cut_backlog(spark: SparkSession, path: str, target: str, most: int) -> None:
+    """Write a stored topic anew in files of at most ``most`` messages, for streams that bound their batches."""
+    spark.read.schema(TOPIC).parquet(path).write.option("maxRecordsPerFile", most).parquet(target)
+
+
 def decoded(df: DataFrame, *, with_topic: bool = False) -> DataFrame:
     """Position, broker time and UTF-8 payload (null if null or invalid)."""
     cols: list[Column] = [

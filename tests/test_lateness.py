@@ -5,11 +5,13 @@ import datetime as dt
 import json
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from logtide.operators import events as ev
 from logtide.operators import lateness as lt
 from logtide.plans import lateness as plans
+from logtide.streaming import hop_counts, order
 from logtide.streaming import trends as ts
 
 from . import brute
@@ -91,14 +93,6 @@ def test_prefix_max_independent_of_bucket_width(real_topic):
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
 
 
-def test_sql_form_equals_rule(spark, real_topic):
-    strict = ev.strict_events(real_topic)
-    lt.with_watermark(strict).createOrReplaceTempView("watermarked_events")
-    sql = spark.sql(plans.HOP_COUNT_SQL).withColumnRenamed("cnt", "count")
-    rule = lt.closed_windows(classified_of(real_topic))
-    assert sql.exceptAll(rule).count() == 0 and rule.exceptAll(sql).count() == 0
-
-
 def test_stream_across_batches_and_restart(spark, real_topic, workdir):
     # The topic split into three arrival-ordered files.  The stream reads the
     # first, stops, and is restarted from its checkpoint after the other two
@@ -130,6 +124,7 @@ def test_stream_across_batches_and_restart(spark, real_topic, workdir):
     q = ts.start_trend_stream(spark, out, checkpoint=f"{workdir}/ck", source_path=src,
                               available_now=True, max_files_per_trigger=1)
     q.awaitTermination()
+    ts.finish(spark, out)
     got = ts.emitted_rows(spark, out)
     exp = lt.closed_windows(classified_of(real_topic))
     assert got.count() == exp.count()
@@ -164,3 +159,62 @@ def test_count_events_behind_watermark(spark, real_topic):
         m = r.ts_ms if m is None else max(m, r.ts_ms)
     got = {(r.partition, r.offset) for r in plans.count_events_behind_watermark(spark, data_dir("sf0.001")).collect()}
     assert got == exp
+
+
+@pytest.fixture(scope="module")
+def by_partition(spark, real_topic, tmp_path_factory):
+    """The topic as six files: two stretches of offsets for each of three sets of partitions."""
+    folder = str(tmp_path_factory.mktemp("topic"))
+    half = F.ntile(2).over(Window.partitionBy("partition").orderBy("offset"))
+    marked = real_topic.withColumn("file", F.col("partition") % 3 * 2 + half).persist()
+    for i in range(1, 7):
+        marked.where(F.col("file") == i).drop("file").coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+def test_stream_reads_partitions_one_after_another(spark, real_topic, by_partition, workdir):
+    out = ts.TrendOutputs(base=f"{workdir}/out")
+    q = ts.start_trend_stream(spark, out, checkpoint=f"{workdir}/ck", source_path=by_partition, available_now=True, max_messages=10**6)
+    q.awaitTermination()
+    before = ts.emitted_rows(spark, out).count()
+    ts.finish(spark, out)
+    ts.finish(spark, out)  # nothing is published twice
+    got, exp = ts.emitted_rows(spark, out), lt.closed_windows(classified_of(real_topic))
+    assert before <= got.count() == exp.count() and got.exceptAll(exp).count() == 0
+    assert spark.read.parquet(out.late).count() == lt.late_events(classified_of(real_topic)).count()
+    assert spark.read.parquet(out.closings).select("batch").distinct().count() >= 3
+    with pytest.raises(ValueError):
+        ts.start_trend_stream(spark, out, checkpoint=f"{workdir}/ck", source_path=by_partition, available_now=True)
+
+    # freshness against a replay
+    events = sorted(ev.strict_events(real_topic).select("arrival", "partition", "offset", "t").collect())
+    fresh = ts.window_freshness(spark, out).collect()
+    totals = {r.window_end: (r.n, r.s) for r in exp.groupBy("window_end").agg(F.count("*").alias("n"), F.sum("count").alias("s")).collect()}
+    assert {r.window_end: (r.endpoints, r.requests) for r in fresh} == totals
+    for r in fresh:
+        end = round(r.window_end.timestamp() * 1000)
+        closing = next(e for e in events if e.t >= end + 30_000)
+        assert r.closed_at == closing.arrival and r.delay_ms == round(closing.arrival.timestamp() * 1000) - end
+
+
+def test_sql_counts_on_a_stream(spark, real_topic, by_partition, workdir):
+    exp = lt.closed_windows(classified_of(real_topic)).withColumnRenamed("count", "cnt")
+    path = f"{workdir}/marked"
+    q = hop_counts.start_marked_events(spark, path, checkpoint=f"{workdir}/a", source_path=by_partition, available_now=True, max_files_per_trigger=2)
+    q.awaitTermination()
+    for last in (False, True):  # the second run goes on where the first one stopped
+        if last:
+            hop_counts.finish(spark, path)
+        q = hop_counts.start_hop_counts(spark, path, f"{workdir}/counts", checkpoint=f"{workdir}/b", available_now=True, print_rows=3)
+        q.awaitTermination()
+    got = hop_counts.read_counts(spark, f"{workdir}/counts")
+    assert got.count() == exp.count() and got.exceptAll(exp).count() == 0
+
+
+def test_silent_partitions():
+    seen = order.Progress(None, {0: 50, 1: 90}, {0: 1_000, 1: 9_000, 2: 0})
+    assert seen.bound([0, 1], None, 10_000) == 50
+    assert seen.bound([0, 1, 2], None, 10_000) is None
+    assert seen.bound([0, 1, 2], 9_500, 10_000) == 50
+    assert seen.bound([0, 1, 2], 5_000, 10_000) == 90
+    assert order.Progress().bound([], 5, 10) is None
