@@ -28,7 +28,6 @@ JOBS = {
     "late_element_split": lateness.late_element_split,
     "watermark": lateness.watermark,
     "trend_correction": lateness.trend_correction,
-    "hop_count_sql": lateness.hop_count_sql,
     "late_rate_per_partition": lateness.late_rate_per_partition,
     "count_events_behind_watermark": lateness.count_events_behind_watermark,
     "top_clients": traffic.top_clients,
@@ -43,6 +42,9 @@ JOBS = {
     "client_networks": traffic.client_networks,
     "client_behaviour_clusters": traffic.client_behaviour_clusters,
     "slowest_requests": traffic.slowest_requests,
+    "purchase_funnel": traffic.purchase_funnel,
+    "error_recovery": traffic.error_recovery,
+    "peak_concurrency": traffic.peak_concurrency,
     "latency_percentiles_exact": traffic.latency_percentiles_exact,
     "latency_percentiles": traffic.latency_percentiles,
     "latency_slo": traffic.latency_slo,
@@ -52,6 +54,8 @@ JOBS = {
     "endpoint_latency_trend": traffic.endpoint_latency_trend,
     "scan_topic_batch": topic.scan_topic_batch,
     "first_n": topic.first_n,
+    "schema_drift": topic.schema_drift,
+    "raw_history": topic.raw_history,
     "partition_offsets": topic.partition_offsets,
     "duplicate_payloads": topic.duplicate_payloads,
     "quarantine_bad_messages": topic.quarantine_bad_messages,
@@ -69,6 +73,7 @@ JOBS = {
     "window_revisions": trends.window_revisions,
     "serving_lookup": serving.serving_lookup,
     "serving_scan": serving.serving_scan,
+    "serving_audit": serving.serving_audit,
     "upsert_serving_table": serving.upsert_serving_table,
     "decode_payload": steps.decode_payload,
     "require_fields": steps.require_fields,
@@ -106,6 +111,8 @@ JOBS = {
     "publish_late_events": steps.publish_late_events,
     "fan_out": steps.fan_out,
     "trend_stream": streams.trend_stream,
+    "trend_freshness": streams.trend_freshness,
+    "hop_count_sql": streams.hop_count_sql,
     "scan_topic_stream": streams.scan_topic_stream,
     "streaming_endpoint_insights": streams.streaming_endpoint_insights,
 }

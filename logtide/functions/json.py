@@ -31,13 +31,27 @@ _NUMBER_TYPES = _INT_TYPES + ("FLOAT", "DOUBLE")
 # permissive access events
 # --------------------------------------------------------------------------
 
+def single_value(text: Column) -> Column:
+    """The text if it holds one JSON value and white space at most; null if more follows.
+
+    The parsers stop after the first value and would take the rest for nothing.
+    A flat object ends with its only closing brace, which is quick to see; other
+    texts are parsed as the first element of an array, whose second one must be what was put there.
+    """
+    flat = F.regexp_like(text, F.lit(r"^[^}]*\}[ \t\r\n]*$"))
+    wrapped = F.concat(F.lit("["), text, F.lit(', "end"]'))
+    elements = F.from_json(wrapped, "ARRAY<STRING>", {"allowSingleQuotes": "true"})
+    alone = (F.size(elements) == 2) & (F.get(elements, F.lit(1)) == "end")
+    return F.when(flat, text).when(alone, text)
+
+
 def access_struct(text: Column) -> Column:
     """Permissive parse of an access payload into the fixed six-field struct.
 
     Single quotes are accepted; ``status`` and ``tempo_resposta_ms`` are null
     unless they are JSON integers that fit an int.
     """
-    return F.from_json(text, ACCESS_WIRE, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
+    return F.from_json(single_value(text), ACCESS_WIRE, {"allowSingleQuotes": "true", "mode": "PERMISSIVE"})
 
 
 def is_json_object(text: Column) -> Column:
@@ -54,7 +68,7 @@ def is_json_object(text: Column) -> Column:
     )
     as_map = F.from_json(text, "MAP<STRING, STRING>", {"allowSingleQuotes": "true"})
     return (
-        F.when(text.isNull(), F.lit(False))
+        F.when(single_value(text).isNull(), F.lit(False))
         .when(flagged.isNull(), F.lit(False))
         .when(flagged["_corrupt"].isNull(), F.lit(True))
         .otherwise(as_map.isNotNull())
@@ -73,22 +87,13 @@ def access_columns(struct: Column) -> list[Column]:
     ]
 
 
-def fail_fast_struct(text: Column) -> Column:
-    """Typed parse that raises on the first malformed message (FAILFAST mode).
-
-    Time must additionally be ISO-8601 text; a message whose time is not is
-    malformed and fails the job through ``raise_error``.
-    """
-    return F.from_json(text, ACCESS_WIRE, {"mode": "FAILFAST", "allowSingleQuotes": "false"})
-
-
 # --------------------------------------------------------------------------
 # strict access events (VARIANT based)
 # --------------------------------------------------------------------------
 
 def variant_of(text: Column) -> Column:
     """Strict JSON (double quotes only) as a VARIANT; null when unparseable."""
-    return F.try_parse_json(text)
+    return F.try_parse_json(single_value(text))
 
 
 def with_parsed(df, parsed: Column, name: str):
@@ -201,6 +206,32 @@ def strict_access_columns(var: Column) -> dict[str, Column]:
     }
 
 
+def exact_access_columns(var: Column) -> dict[str, Column]:
+    """Columns of an access payload (VARIANT) whose fields have exactly the declared types.
+
+    ``ok`` says whether the payload is an object with a date-time text, 32-bit whole
+    numbers for status and latency, and texts for the others; all but the time may be
+    null or absent, and other keys are ignored.
+    """
+
+    def missing_or(field: str, *types: str) -> Column:
+        kind = variant_type(var, field)
+        return kind.isNull() | kind.isin("VOID", *types)
+
+    numbers = {f: F.try_variant_get(var, f"$.{f}", "int") for f in ("status", "tempo_resposta_ms")}
+    ts = F.when(variant_type(var, "timestamp") == "STRING", parse_instant(F.try_variant_get(var, "$.timestamp", "string")))
+    ok = object_keys(var).isNotNull() & ts.isNotNull()
+    for field, value in numbers.items():
+        ok = ok & missing_or(field, *_INT_TYPES) & (value.isNotNull() | missing_or(field))
+    for field in ("metodo", "endpoint", "ip_origem"):
+        ok = ok & missing_or(field, "STRING")
+    text = lambda field: F.try_variant_get(var, f"$.{field}", "string")
+    return {
+        "ok": F.coalesce(ok, F.lit(False)), "ts": ts, "method": text("metodo"), "endpoint": text("endpoint"),
+        "status": numbers["status"], "response_ms": numbers["tempo_resposta_ms"], "source_ip": text("ip_origem"),
+    }
+
+
 # --------------------------------------------------------------------------
 # count events and trend records
 # --------------------------------------------------------------------------

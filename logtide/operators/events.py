@@ -20,7 +20,7 @@ from logtide.functions.json import (
     access_columns,
     access_struct,
     count_event_columns,
-    fail_fast_struct,
+    exact_access_columns,
     is_json_object,
     strict_access_columns,
     with_access_struct,
@@ -144,28 +144,27 @@ def quarantined(stage: DataFrame) -> DataFrame:
     )
 
 
+def _exact(topic: DataFrame) -> DataFrame:
+    parsed = with_variant(topic.select("*"), decode_utf8(F.col("value")))
+    return parsed.select("*", F.struct(*[c.alias(name) for name, c in exact_access_columns(F.col("_v")).items()]).alias("_c")).drop("_v")
+
+
+def well_formed(topic: DataFrame) -> DataFrame:
+    """The messages that :func:`fail_fast_events` accepts."""
+    return _exact(topic).where("_c.ok").select(*topic.columns)
+
+
 def fail_fast_events(topic: DataFrame) -> DataFrame:
-    """Typed access events that fail the whole job on the first malformed
-    message: undecodable bytes, text that is not a JSON object of the fixed
-    schema (FAILFAST parse) or a time that is not ISO-8601 text."""
-    text = decode_utf8(F.col("value"))
-    checked = F.when(
-        text.isNull(), F.raise_error(F.lit("malformed message: null or invalid UTF-8 value"))
-    ).otherwise(text)
-    s = fail_fast_struct(checked)
-    ts = parse_iso_timestamp(s["timestamp"])
-    ts_checked = F.when(
-        ts.isNull(), F.raise_error(F.concat(F.lit("malformed message: bad timestamp "), F.coalesce(s["timestamp"], F.lit("null"))))
-    ).otherwise(ts)
-    return topic.select(
-        *POSITION,
-        ts_checked.alias("ts"),
-        s["metodo"].alias("method"),
-        s["endpoint"].alias("endpoint"),
-        s["status"].alias("status"),
-        s["tempo_resposta_ms"].alias("response_ms"),
-        s["ip_origem"].alias("source_ip"),
-    )
+    """Typed access events that fail the whole job on the first malformed message.
+
+    Well-formed is valid UTF-8 with one JSON object whose fields have exactly the
+    declared types.  The check is a filter, so no later projection can skip it.
+    """
+    at = F.concat_ws(", offset ", F.col("partition").cast("string"), F.col("offset").cast("string"))
+    fail = F.raise_error(F.concat(F.lit("malformed message in partition "), at)).cast("boolean")
+    checked = _exact(topic).where(F.when(F.col("_c.ok"), F.lit(True)).otherwise(fail))
+    ts = millis_to_timestamp(epoch_millis(F.col("_c.ts"))).alias("ts")
+    return checked.select(*POSITION, ts, *[F.col(f"_c.{c}") for c in ("method", "endpoint", "status", "response_ms", "source_ip")])
 
 
 def count_events(topic: DataFrame) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from logtide.operators import anomalies as an
 from logtide.operators import clients as cl
 from logtide.operators import clusters as cu
+from logtide.operators import concurrency
 from logtide.operators import events as ev
+from logtide.operators import journeys
 from logtide.operators import latency as la
 from logtide.operators import routes as ro
 from logtide.plans import tables
@@ -53,6 +55,22 @@ def client_behaviour_clusters(spark: SparkSession, base: str) -> DataFrame:
     return cu.behaviour_clusters(_events(spark, base))
 
 
+def purchase_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """How many visitors a day got from browsing to the cart and on to payment."""
+    events = _events(spark, base).select("endpoint", "ts", "source_ip", "status")
+    return journeys.purchase_funnel(stage(spark, events, "visits"), tables.dimension(spark, base))
+
+
+def error_recovery(spark: SparkSession, base: str) -> DataFrame:
+    """Per endpoint, how often clients got through within 30 minutes of a server error."""
+    return journeys.error_recovery(_events(spark, base))
+
+
+def peak_concurrency(spark: SparkSession, base: str) -> DataFrame:
+    """Greatest number of requests in flight at one moment, per hour."""
+    return concurrency.peak_concurrency(spark, _events(spark, base))
+
+
 def slowest_requests(spark: SparkSession, base: str) -> DataFrame:
     """The hundred slowest requests over the whole topic."""
     return la.slowest_requests(_events(spark, base), 100)

@@ -132,12 +132,30 @@ def test_strict_time_offsets(spark):
     assert rows[0].t == 1777888800999
 
 
-def test_fail_fast_raises_on_malformed(spark):
-    good = make_topic(spark, [(msg(), 0, 0, ts("2026-05-04 10:00:00"))])
-    assert ev.fail_fast_events(good).count() == 1
-    bad = make_topic(spark, [(msg(), 0, 0, ts("2026-05-04 10:00:00")), ("[1", 0, 1, ts("2026-05-04 10:00:00"))])
-    with pytest.raises(Exception):
-        ev.fail_fast_events(bad).collect()
+@pytest.mark.parametrize("text, good", [
+    (msg(), True), (msg() + " \n", True), ('{"timestamp": "2026-05-04T10:00:00.123456+02:00", "x": {"y": [1]}}', True),
+    (msg() + " trailing", False), (msg() + msg(), False), (msg() + ", 1", False), (msg() + "] [", False), (msg().replace('"', "'"), False), ("[1", False), (None, False), (b"\xff", False),
+    ('{"timestamp": "2026-05-04"}', False), ('{"timestamp": "2026-05-04T10:00:00", "metodo": 5}', False), ('{"timestamp": "2026-05-04T10:00:00", "status": 200.0}', False),
+    ('{"timestamp": "2026-05-04T10:00:00", "status": 3000000000}', False), ('{"timestamp": "2026-05-04T10:00:00", "status": null}', True), ("{}", False),
+])
+def test_fail_fast(spark, text, good):
+    topic = make_topic(spark, [(msg(), 0, 0, ts("2026-05-04 10:00:00")), (text, 0, 1, ts("2026-05-04 10:00:00"))])
+    assert ev.well_formed(topic).count() == 1 + good
+    rows = ev.fail_fast_events(topic)
+    if good:
+        assert all(r.ts.microsecond % 1000 == 0 for r in rows.collect())
+    else:
+        with pytest.raises(Exception, match="malformed message in partition 0, offset 1"):
+            rows.count()
+
+
+def test_text_after_the_object(spark):
+    count, trend = '{"endpoint": "a", "timestamp": 1, "count": 1}', '{"window_start":"2026-05-04T00:00:00Z","window_end":"2026-05-04T00:10:00Z","endpoint":"/a","count":3}'
+    at = ts("2026-05-04 10:00:00")
+    for text, parse in ((msg(), ev.parsed_permissive), (msg(), ev.access_events), (msg(), ev.strict_events), (count, ev.count_events), (trend, tr.trend_records)):
+        ends = ["", "\n ", " trailing", text, ", 1", "] [", "}"]
+        rows = parse(make_topic(spark, [(text + end, 0, i, at) for i, end in enumerate(ends)])).collect()
+        assert sorted(r.offset for r in rows) == [0, 1]
 
 
 def test_count_events(spark):
