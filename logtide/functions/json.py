@@ -40,8 +40,7 @@ def single_value(text: Column) -> Column:
     """
     flat = F.regexp_like(text, F.lit(r"^[^}]*\}[ \t\r\n]*$"))
     wrapped = F.concat(F.lit("["), text, F.lit(', "end"]'))
-    elements = F.from_json(wrapped, "ARRAY<STRING>", {"allowSingleQuotes": "true"})
-    alone = (F.size(elements) == 2) & (F.get(elements, F.lit(1)) == "end")
+    alone = (F.json_array_length(wrapped) == 2) & (F.get_json_object(wrapped, "$[1]") == "end")
     return F.when(flat, text).when(alone, text)
 
 
