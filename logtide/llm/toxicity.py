@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from logtide.llm.labels import fold, labelled_sample
 from logtide.llm.words import SPACE, Words, chunks, mix
+from logtide.sinks.staging import stage
 
 #: Names of groups; each is swapped for the next one of its line.
 GROUPS = (
@@ -71,13 +72,29 @@ def _distinct(of: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return of[new], codes[new]
 
 
-def _table(texts: int, of: np.ndarray, codes: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """0/1 table of texts by chosen features."""
-    out = np.zeros((texts, len(chosen)), np.float32)
-    if len(chosen) and len(codes):
-        at = np.minimum(np.searchsorted(chosen, codes), len(chosen) - 1)
-        hit = chosen[at] == codes
-        out[of[hit], at[hit]] = 1
+def _chosen_features(texts: DataFrame, features: int, least: int, named: np.ndarray) -> tuple[int, int, np.ndarray]:
+    """Numbers of texts and of toxic ones, and the ``features`` codes that set toxic texts apart best, in ascending order.
+
+    Codes are counted by Spark.  Those of ``named`` come first.
+    """
+    n, toxic = texts.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
+    if toxic in (0, n):
+        return n, toxic, np.empty(0, np.uint64)
+    counts = texts.select("label", F.explode("codes").alias("code")).groupBy("code").agg(F.count("*").alias("found"), F.sum("label").alias("bad"))
+    counts = counts.where(F.col("found") >= min(least, n // 4 + 1))
+    gap = F.log((F.col("bad") + 0.5) / (toxic + 1)) - F.log((F.col("found") - F.col("bad") + 0.5) / (n - toxic + 1))
+    worth = F.abs(gap) * F.sqrt(F.least(F.col("found"), n - F.col("found")))
+    worth = F.when((worth > 0) & F.col("code").isin(named.view(np.int64).tolist()), float("inf")).otherwise(worth)
+    best = counts.withColumn("worth", worth).where("worth > 0").orderBy(F.col("worth").desc(), "code").limit(features)
+    return n, toxic, np.sort(best.select("code").toArrow().column("code").to_numpy().view(np.uint64))
+
+
+def _table(lists: pa.ChunkedArray, features: int) -> np.ndarray:
+    """0/1 table of texts by features, from the numbers of the features each text has."""
+    lists = lists.combine_chunks()
+    lists = lists if isinstance(lists, pa.Array) else lists.chunk(0)
+    out = np.zeros((len(lists), features), np.float32)
+    out[np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy(zero_copy_only=False)] = 1
     return out
 
 
@@ -104,34 +121,34 @@ def train_toxicity(
                 names=["label", "codes", "swapped"],
             )
 
-    table = sample.mapInArrow(extract, "label int, codes array<long>, swapped array<long>").toArrow()
-
-    def flat(name: str) -> tuple[np.ndarray, np.ndarray]:
-        column = table.column(name).combine_chunks()
-        column = column if isinstance(column, pa.Array) else column.chunk(0)
-        counts = np.diff(column.offsets.to_numpy())
-        return np.repeat(np.arange(len(column)), counts), column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-
-    label = table.column("label").to_numpy().astype(np.float32)
-    n, toxic = len(label), int(label.sum()) if len(label) else 0
+    texts = stage(docs.sparkSession, sample.mapInArrow(extract, "label int, codes array<long>, swapped array<long>"), "labelled-codes")
+    named = Words(pa.array(list(swaps)), fold=True)
+    named = np.append(named.codes(), mix(named.codes(BEGINNING) + np.uint64(1))) if swaps else np.empty(0, np.uint64)
+    n, toxic, chosen = _chosen_features(texts, features, least, named)
     if toxic in (0, n):
         share = min(max(toxic / max(n, 1), 1e-3), 1 - 1e-3)
-        return ToxicityModel(np.empty(0, np.uint64), np.empty(0, np.float32), float(np.log(share / (1 - share))))
-    of, codes = flat("codes")
-    every, found = np.unique(codes, return_counts=True)
-    in_toxic, times = np.unique(codes[label[of] == 1], return_counts=True)
-    bad = np.zeros(len(every))
-    bad[np.searchsorted(every, in_toxic)] = times
-    gap = np.log((bad + 0.5) / (toxic + 1)) - np.log((found - bad + 0.5) / (n - toxic + 1))
-    worth = np.abs(gap) * np.sqrt(np.minimum(found, n - found) + 0.0) * (found >= min(least, n // 4 + 1))
-    named = Words(pa.array(list(swaps)), fold=True)
-    worth[np.isin(every, np.append(named.codes(), mix(named.codes(BEGINNING) + np.uint64(1)))) & (worth > 0)] = np.inf
-    chosen = np.sort(every[np.argsort(-worth, kind="stable")[:features]][: int((worth > 0).sum())])
-    x = _table(n, of, codes, chosen)
-    of2, codes2 = flat("swapped")
-    rows2 = np.unique(of2)
-    change = x[rows2] - _table(n, of2, codes2, chosen)[rows2]
-    weights, intercept = _fit(x, label, change, fairness, steps)
+        return ToxicityModel(chosen, np.empty(0, np.float32), float(np.log(share / (1 - share))))
+
+    def held(batches):
+        """Numbers of the chosen features that a text has, and that it has with names swapped."""
+        for batch in batches:
+            columns = []
+            for name in ("codes", "swapped"):
+                lists = batch.column(name)
+                codes, sizes = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64), np.diff(lists.offsets.to_numpy())
+                at = np.minimum(np.searchsorted(chosen, codes), max(len(chosen) - 1, 0))
+                hit = chosen[at] == codes if len(chosen) else np.zeros(len(codes), bool)
+                kept = np.concatenate(([0], np.cumsum(hit)))[np.concatenate(([0], np.cumsum(sizes)))]
+                columns.append(pa.ListArray.from_arrays(kept.astype(np.int32), pa.array(at[hit].astype(np.int32))))
+            swapped = pa.array(np.diff(batch.column("swapped").offsets.to_numpy()) > 0)
+            yield pa.RecordBatch.from_arrays([batch.column("label"), *columns, swapped], names=["label", "codes", "swapped", "names"])
+
+    table = texts.mapInArrow(held, "label int, codes array<int>, swapped array<int>, names boolean").toArrow()
+    x = _table(table.column("codes"), len(chosen))
+    names = table.column("names").to_numpy()
+    change = x[names]
+    change -= _table(table.filter(table.column("names")).column("swapped"), len(chosen))
+    weights, intercept = _fit(x, table.column("label").to_numpy().astype(np.float32), change, fairness, steps)
     return ToxicityModel(chosen, weights, intercept)
 
 
