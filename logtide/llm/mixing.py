@@ -1,11 +1,15 @@
 """Mixing of sources to target weights by entropy balancing.
 
-Every document gets a rate: how often it should occur in the mix.  Of all
-rates that meet the word target of each source, those nearest to one (in
-relative entropy, weighted by words) are ``min(most, exp(multiplier))``.  The
-multipliers solve a convex dual problem by Newton steps.  Documents of one
-source and one length share a rate, so the steps run on counts by length, each
-source in a task of its own.  Rates are then rounded into whole copies.
+Every document gets a rate: how often it should occur in the mix.  The rates meet
+the word target of each source exactly.  They also keep, as far as that and the limit on
+copies allow, the shares of short, medium and long documents in all words, so that more
+of one source does not change how long texts are.  Of all such rates, those nearest to
+one in relative entropy are exponential: ``min(most, exp(a + b))``, with ``a`` from
+the document's source and ``b`` from its length band.
+
+The multipliers solve a convex dual problem by Newton steps.  Given those of the bands,
+each source finds its own; Spark does so for all sources and sums gradient and
+curvature, a few numbers, for the next step.  Rates are then rounded into whole copies.
 """
 
 from __future__ import annotations
@@ -14,6 +18,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,32 +56,80 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], total_share: floa
     return sizes.select("source", "source_size", target.alias("target"))
 
 
+def source_rates(words: np.ndarray, target: np.ndarray, bands: np.ndarray, most: float) -> np.ndarray:
+    """Rate of each band in each source, so that the source meets its target.
+
+    ``words`` has a row per source and a column per band, ``bands`` the multipliers of the bands.
+    """
+    low, high = np.full(len(words), -60.0), np.full(len(words), np.log(most) - bands.min())
+    for _ in range(70):
+        middle = (low + high) / 2
+        enough = (words * np.minimum(np.exp(middle[:, None] + bands), most)).sum(axis=1) >= target
+        low, high = np.where(enough, low, middle), np.where(enough, middle, high)
+    return np.minimum(np.exp(high[:, None] + bands), most)
+
+
+def balanced_rates(spark: SparkSession, cells: DataFrame, bands: int, most: float, give: float = 1e-3, steps: int = 40) -> DataFrame:
+    """``source``, ``target`` and the ``rates`` of its bands, from ``cells`` with ``source, target, band, words``.
+
+    ``give`` says how much the shares of the bands may give way before a multiplier grows large.
+    """
+    each = [F.sum(F.when(F.col("band") == b, F.col("words")).otherwise(0)).cast("double") for b in range(bands)]
+    sources = stage(spark, cells.groupBy("source", "target").agg(F.array(*each).alias("words")), "sources")
+    arrays = lambda column: np.array(column.to_pylist(), np.float64).reshape(len(column), bands)
+    total = sources.agg(F.sum("target"), *[F.sum(F.get("words", F.lit(b))) for b in range(bands)]).first()
+    found, everything = np.array([x or 0.0 for x in total[1:]]), float(total[0] or 0)
+    wanted, multipliers = found / max(found.sum(), 1.0) * everything, np.zeros(bands)
+
+    def slopes(now: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words of each band in the mix, and how they change with the multipliers."""
+
+        def run(batches):
+            for batch in batches:
+                words = arrays(batch.column("words"))
+                rates = source_rates(words, batch.column("target").to_numpy(), now, most)
+                free = words * rates * (rates < most)
+                shared = free / np.maximum(free.sum(axis=1, keepdims=True), 1e-300)
+                bend = np.diag(free.sum(axis=0)) - free.T @ shared
+                values = np.concatenate(((words * rates).sum(axis=0), bend.ravel()))
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values))), pa.array(values)], names=["place", "value"])
+
+        parts = sources.select("words", "target").mapInArrow(run, "place long, value double")
+        rows = parts.groupBy("place").agg(F.sum("value").alias("value")).orderBy("place").toArrow().column("value").to_numpy()
+        return rows[:bands], rows[bands:].reshape(bands, bands)
+
+    for _ in range(steps if everything else 0):
+        mixed, bend = slopes(multipliers)
+        gap = mixed - wanted + give * everything * multipliers
+        step = np.linalg.solve(bend + give * everything * np.eye(bands), gap)
+        multipliers = multipliers - step / max(1.0, np.abs(step).max())
+        if np.abs(step).max() < 1e-6:
+            break
+
+    def rate(batches):
+        for batch in batches:
+            rates = source_rates(arrays(batch.column("words")), batch.column("target").to_numpy(), multipliers, most)
+            yield pa.RecordBatch.from_arrays([batch.column("source"), batch.column("target"), pa.array(list(rates), pa.list_(pa.float64()))], names=["source", "target", "rates"])
+
+    return sources.mapInArrow(rate, "source string, target double, rates array<double>")
+
+
 def balanced_copies(cells: pd.DataFrame, most: int) -> pd.DataFrame:
-    """Copies for each length of one source, given its counts by length and its target."""
+    """Whole copies for each length of one source, given its counts by length and their rates."""
     cells = cells.sort_values("size", ascending=False)
-    size, count = cells["size"].to_numpy(np.float64), cells["documents"].to_numpy(np.float64)
-    words, target = size * count, float(cells["target"].iloc[0])
-    multiplier = 0.0
-    for _ in range(50):
-        rate = np.exp(np.full(len(size), multiplier))
-        free = rate <= most * (1 + 1e-12)
-        gap = (words * np.minimum(rate, most)).sum() - target
-        slope = (words * rate)[free].sum()
-        if abs(gap) <= 1e-9 * max(target, 1.0) or slope <= 0:
-            break
-        multiplier = min(multiplier - gap / slope, float(np.log(most)))
-    rates = np.minimum(np.exp(multiplier), most) * np.ones(len(size))
+    size, count, rates = (cells[c].to_numpy(np.float64) for c in ("size", "documents", "rate"))
     copies, owed = np.zeros(len(size), np.int64), 0.0
     for i, z in enumerate(size):  # longest first, so that short documents settle what rounding owes
         if z:
-            owed += words[i] * rates[i]
+            owed += size[i] * count[i] * rates[i]
             copies[i] = min(max(round(owed / z), 0), int(most * count[i]))
             owed -= copies[i] * z
     return cells.assign(copies=copies)[["source", "size", "source_size", "target", "documents", "copies"]]
 
 
 def mix_sources(
-    spark: SparkSession, docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_share: float = 1.5, most: int = 2
+    spark: SparkSession, docs: DataFrame, weights: Sequence[float] = (5, 2, 1), total_share: float = 1.5, most: int = 2,
+    lengths: Sequence[int] = (100, 1_000),
 ) -> DataFrame:
     """How many copies of each document the mix takes.
 
@@ -84,7 +137,7 @@ def mix_sources(
     ignored.  One row comes back for each input row.  ``size`` is the number of
     words (0 for a null text); documents without words are not taken.  A null
     source is a source of its own.  No document is taken more than ``most``
-    times.  The copies of a length go to its documents in the order of a hash
+    times.  ``lengths`` are the least words of medium and of long documents.  The copies of a length go to its documents in the order of a hash
     of ``doc_id``, so that reruns agree.
     """
     rows = docs.select("doc_id", "source", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"))
@@ -93,7 +146,12 @@ def mix_sources(
     sizes = cells.groupBy("source").agg(F.sum(F.col("size") * F.col("documents")).alias("source_size"))
     targets = source_targets(sizes, weights, total_share, most)
     cells = cells.alias("c").join(targets.alias("t"), F.col("c.source").eqNullSafe(F.col("t.source")))
-    cells = cells.select("c.source", "size", "documents", "source_size", "target")
+    band = sum((F.col("size") >= n).cast("int") for n in lengths) if lengths else F.lit(0)
+    cells = cells.select("c.source", "size", "documents", "source_size", "target", band.alias("band"))
+    cells = stage(spark, cells, "lengths")
+    rates = balanced_rates(spark, cells.withColumn("words", F.col("size") * F.col("documents")), len(lengths) + 1, most)
+    rates = rates.select(F.col("source").alias("of"), F.posexplode("rates").alias("in", "rate"))
+    cells = cells.join(rates, F.col("source").eqNullSafe(F.col("of")) & (F.col("band") == F.col("in"))).drop("of", "in", "band")
     schema = "source string, size long, source_size long, target double, documents long, copies long"
     shares = cells.groupBy("source").applyInPandas(lambda x: balanced_copies(x, most), schema)
     rows = numbered(rows, ["source", "size"], "doc_id", "number", 16).alias("r")
