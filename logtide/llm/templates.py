@@ -13,6 +13,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,26 +63,44 @@ def readings(texts: pa.Array) -> tuple[Words, list[tuple[np.ndarray, np.ndarray]
     return words, out
 
 
+def _begins(texts: pa.Array, words: Words) -> np.ndarray:
+    """Whether a line or sentence begins with each word; the last entry stands for the end of all texts."""
+    texts = pc.fill_null(texts, "").cast(pa.large_string())
+    offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    raw = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    place = np.concatenate(([0], np.cumsum(~MARKS[raw])))[:-1]  # among the bytes that are left without punctuation
+    ends = np.zeros(len(words.data) + 2, np.int64)
+    ends[place[np.isin(raw, np.frombuffer(b".?!:;\n", np.uint8))] + 1] = 1
+    ends = np.cumsum(ends)
+    out = np.ones(len(words) + 1, bool)
+    out[1:-1] = ends[words.start[1:] + 1] > ends[words.end[:-1]]
+    out[words.first[:-1]] = True
+    return out
+
+
 def _windows(
-    table: DataFrame, key: str, size: int, literals: int, shorter: list[int] | None = None, wanted: KeyFilter | None = None
+    table: DataFrame, key: str, size: int, literals: int, least: int, shorter: list[int] | None = None, wanted: KeyFilter | None = None
 ) -> DataFrame:
     """Windows of every reading: key, reading, length, window hash, position and slot values.
 
     Windows with slots have at least ``literals`` other words.  Exact windows of
-    the lengths ``shorter`` are added; without that list, a text of fewer than
-    ``size`` words is one window.
+    the lengths ``shorter`` are added where they fill whole lines or sentences; without that list,
+    a text of ``least`` words or more, but fewer than ``size``, is one window.
     """
 
     def cut(batches):
         for part in chunks(batches):
             words, read = readings(part.column("text"))
             raw = words.codes().view(np.int64)
-            lengths = range(1, size) if shorter is None else shorter
+            lengths = range(least, size) if shorter is None else shorter
+            begins = _begins(part.column("text"), words) if shorter and len(words) else None
             for reading, length in [*((i, size) for i in range(len(read))), *((0, n) for n in lengths if read)]:
                 codes, slot = read[reading]
                 starts = window_starts(words.first, length)
                 if length < size and shorter is None:
                     starts = starts[words.counts[words.text_of[starts]] == length]
+                elif length < size:
+                    starts = starts[begins[starts] & begins[starts + length]]
                 if not len(starts):
                     continue
                 hashes = mix(window_codes(codes, length)[starts] + np.uint64(reading))
@@ -105,6 +124,12 @@ def _windows(
     return table.select(key, "text").mapInArrow(cut, f"{key} long, reading int, length int, window long, at int, slots array<long>")
 
 
+def too_short(benchmark: DataFrame, least_words: int = 4) -> DataFrame:
+    """Benchmark items with too few words to tell whether a document holds them."""
+    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0))
+    return benchmark.where(words < least_words)
+
+
 def _alike(found: list[dict]) -> float:
     """Share of the item's slot values that are always replaced by the same value (1 without slots)."""
     values = defaultdict(set)
@@ -148,7 +173,7 @@ def _match(found: list[dict], excerpt: int, least_covered: float, least_consiste
 
 def benchmark_leaks(
     docs: DataFrame, benchmark: DataFrame, size: int = 8, literals: int = 5, least_covered: float = 0.5, least_consistent: float = 0.8,
-    excerpt: int = 13,
+    excerpt: int = 13, least_words: int = 4,
 ) -> DataFrame:
     """Pairs of a document and a benchmark item that it holds, perhaps with other values.
 
@@ -158,15 +183,16 @@ def benchmark_leaks(
     it in a row.  ``covered`` is the share of windows found, ``consistent`` the
     share of slot values that are always replaced alike (1 without slots), both in
     the most exact reading that matches.  Items with fewer than ``size`` words match
-    where all their words stand in a row.  Null texts and rows without an id match
+    where they fill whole lines or sentences; those with fewer than ``least_words`` could be
+    anyone's words and match nothing (:func:`too_short` lists them).  Null texts and rows without an id match
     nothing.  Repeated rows count once.
     """
-    items = _windows(benchmark.where("item_id is not null"), "item_id", size, literals)
+    items = _windows(benchmark.where("item_id is not null"), "item_id", size, literals, least_words)
     items = items.groupBy("item_id", "reading", "length", "window", F.col("at").alias("item_at")).agg(F.min("slots").alias("expected"))
     of_item = Window.partitionBy("item_id", "reading")
     items = items.withColumn("windows", F.size(F.collect_set("window").over(of_item)))
     shorter = [r.length for r in items.where(F.col("length") < size).select("length").distinct().collect()]
-    found = _windows(docs.where("doc_id is not null"), "doc_id", size, literals, shorter, KeyFilter(items, "window"))
+    found = _windows(docs.where("doc_id is not null"), "doc_id", size, literals, least_words, shorter, KeyFilter(items, "window"))
     found = found.select("doc_id", "window", F.col("at").alias("doc_at"), "slots")
     row = F.struct("reading", "length", "window", "windows", "item_at", "doc_at", "expected", "slots")
     pairs = found.join(items, "window").groupBy("doc_id", "item_id").agg(F.collect_list(row).alias("found"))
