@@ -24,32 +24,40 @@ class Rule(NamedTuple):
     path: str
 
 
-#: Made-up examples of URLs to keep out (1) and to let in (0).
-EXAMPLES = [
-    *((f"https://{host}.example/{path}", 1) for host, path in [
-        ("casino-bonus", "win/now"), ("www.casino-royal", "slots"), ("best-casino", "play.html"), ("online-poker", "jackpot"),
-        ("free-bets", "odds"), ("bets24", "football/tips"), ("lucky-slots", "spin"), ("win-big-money", "free"),
-        ("cheap-pills", "order"), ("pills-online", "buy/cheap"), ("viagra-shop", "buy"), ("meds-cheap", "discount/pills"),
-        ("xxx-videos", "watch"), ("hot-porn", "free/xxx"), ("adult-cams", "live"), ("sexy-singles", "dating"),
-        ("replica-watches", "cheap"), ("payday-loans", "fast-cash"), ("free-money", "click"), ("crack-keygen", "download/free"),
-        ("www.casino-vegas", "en/7710"), ("m.mega-casino", "de/31.html"), ("blog.casino-win", "fr/902/"), ("sports-bets", "en/4410?page=2"),
-        ("www.free-bets-now", "es/8123"), ("m.live-bets", "en/66"), ("cheap-pills-rx", "en/1290/"), ("www.diet-pills", "de/505.html"),
-        ("m.sleep-pills", "fr/7701"), ("free-spins", "en/38"), ("win-cash", "es/21/"), ("cheap-viagra", "en/9107#top"),
-        ("www.free-porn", "en/313"), ("casino", "en/5"),
-    ]),
-    *((f"https://{host}.example/{path}", 0) for host, path in [
-        ("www.library", "catalogue/1204"), ("news", "world/2024/report.html"), ("blog.garden", "roses/pruning"),
-        ("docs.project", "guide/install"), ("university", "research/physics"), ("m.weather", "forecast/today"),
-        ("museum", "exhibitions/current"), ("cityhall", "services/permits"), ("www.recipes", "soup/lentil"),
-        ("history-archive", "letters/1890"), ("wiki", "page/mountains"), ("forum.cycling", "thread/88"),
-        ("science-journal", "article/77"), ("school", "courses/maths"), ("hospital", "departments/cardiology"),
-        ("travel-notes", "norway/fjords"), ("bookshop", "fiction/new"), ("open-data", "datasets/rivers"),
-        ("theatre", "programme/autumn"), ("www.harbour", "timetable"), ("m.trains", "en/1520"), ("blog.kitchen", "de/771.html"),
-        ("www.tennis-club", "fr/3310"), ("m.gallery", "en/45?page=2"), ("blog.forest", "en/902/"), ("notes.teacher", "es/6001"),
-        ("parish", "en/8812"), ("www.observatory", "de/29/"), ("m.orchestra", "fr/512.html"), ("songs.island", "en/7003#top"),
-        ("www.choir", "members"), ("blog.lighthouse", "en/3918"), ("m.township", "en/664/"), ("botany", "ferns/list.html"),
-    ]),
-]
+#: Words by which hosts to keep out call themselves: gambling, drugs, sex, advertising and fraud.
+UNWANTED = (
+    "casino poker slots jackpot bets betting roulette bingo lottery gamble wager pills viagra cialis pharmacy meds steroids diet porn xxx sexy nude "
+    "adult escort cams dating hookup ads adserver adclick banner popup tracker tracking clicks spam linkfarm replica payday loans keygen crack warez "
+    "torrent phishing malware hack cash prize winner"
+).split()
+#: Words of other hosts.
+WELCOME = (
+    "library news garden project university weather museum city recipes history wiki forum science school hospital travel books data theatre harbour "
+    "trains kitchen tennis gallery forest teacher parish observatory orchestra songs choir lighthouse township botany river mountain letters music "
+    "health physics maths poetry archive journal language painting cycling sailing farming village council market bakery coffee birds horses chess "
+    "climate energy bridge railway ceramics knitting camping cinema radio stories blog notes guide docs learn open world local daily green north "
+    "shop store home family photo video games sports football tech code software cloud design"
+).split()
+
+
+def examples() -> list[tuple[str, int]]:
+    """Made-up URLs to keep out (1) and to let in (0).
+
+    Each word names several hosts, alone and beside others.  As many names again mean nothing, as
+    brands do: letters never seen are no reason to keep a host out.  Paths are alike
+    on both sides, so that they say nothing.
+    """
+    brand = lambda n: "".join(c + "aeiou"[(n // 7 ** k + k) % 5] + "nrstl"[(n + k) % 5] * (n % (k + 2) == 0) for k, c in enumerate("bdfghklmnprstvwz"[(5 * n + 3 * k) % 16] for k in range(2 + n % 3)))
+    names = [brand(n) for n in range(len(UNWANTED) + len(WELCOME))]
+    paths, tops, out = ("", "/en/{n}", "/de/{n}.html", "/index.html?id={n}", "/{n}/"), ("example", "net", "com", "org"), []
+    for label, words in ((1, UNWANTED), (0, [*WELCOME, *names])):
+        for i, word in enumerate(words):
+            for k in range(8 if label else 3):
+                beside = (WELCOME if k % 2 else names)[(i * 5 + k * 17) % len(WELCOME)]
+                host = (f"www.{word}", f"{beside}-{word}", f"m.{word}{beside}", f"{word}-{beside}{i}")[k % 4]
+                n = 7 * i + k
+                out.append((f"https://{host}.{tops[n % 4]}{paths[n % 5].format(n=100 + 37 * n)}", label))
+    return out
 
 
 def host_of(url: Column) -> Column:
@@ -77,7 +85,7 @@ def _buckets(host: Column, path: Column, size: int, buckets: int) -> Column:
     )
 
 
-def train_url_model(labelled: DataFrame, size: int = 4, buckets: int = 2048, penalty: float = 0.01) -> tuple[float, list[float]]:
+def train_url_model(labelled: DataFrame, size: int = 4, buckets: int = 8192, penalty: float = 0.0003) -> tuple[float, list[float]]:
     """Intercept and one weight per hash bucket.
 
     ``labelled`` has ``url`` and ``label`` (1: keep out) and is meant to be a
@@ -98,14 +106,15 @@ def train_url_model(labelled: DataFrame, size: int = 4, buckets: int = 2048, pen
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[Rule], model: tuple[float, list[float]], size: int = 4, block_from: float = 0.7
+    pages: DataFrame, rules: Sequence[Rule], model: tuple[float, list[float]], size: int = 4, block_from: float = 0.88
 ) -> DataFrame:
     """Host, path, deciding rule, score and verdict of every URL.
 
     ``pages`` has ``page_id`` and ``url``; other columns are ignored and
     repeated rows are kept.  A null URL, or one without ``://``, has an empty
     host and path and is judged by the classifier.  Of several fitting rules
-    the longest decides, of equally long ones the first in order of text.
+    the longest decides, of equally long ones the first in order of text.  Hosts of
+    which the classifier knows no letters score up to 0.85, so ``block_from`` is above that.
     """
     intercept, weights = model
     weight = F.lit(weights)
@@ -130,4 +139,4 @@ def filter_urls(
 
 def example_urls(spark: SparkSession) -> DataFrame:
     """The built-in labelled URLs."""
-    return spark.createDataFrame(EXAMPLES, "url string, label int")
+    return spark.createDataFrame(examples(), "url string, label int")
