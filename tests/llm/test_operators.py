@@ -201,6 +201,27 @@ def test_mix(spark, docs):
     assert abs(sum({r.source: r.target for r in rows}.values()) - 1.5 * sum(r.size for r in rows)) < 1e-6
 
 
+def test_mix_keeps_lengths(spark):
+    """Rates differ within a source, so that the mix has as many short and long texts as before."""
+    rows = [(i, "w " * n, source) for i, (n, source) in enumerate([(50, "a")] * 800 + [(2000, "a")] * 10 + [(50, "b")] * 100 + [(500, "b")] * 80 + [(2000, "b")] * 25)]
+    found = mixing.mix_sources(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), (1, 3), 1.0).collect()
+    words = lambda at, **own: sum(getattr(r, at) for r in found if all(getattr(r, k) == v for k, v in own.items()))
+    for source in "ab":
+        assert abs(words("taken", source=source) - next(r.target for r in found if r.source == source)) <= 50
+        rates = [words("taken", source=source, size=n) / words("size", source=source, size=n) for n in (50, 2000)]
+        assert abs(rates[0] - rates[1]) > 0.1
+    for n in (50, 500, 2000):
+        assert abs(words("taken", size=n) / words("taken") - words("size", size=n) / words("size")) < 0.03
+
+
+def test_short_items(spark):
+    items = ["Yes", "What is the capital of France?"]
+    docs = ["yes we went home", "Yes.", "He asked: what is the capital of France? Nobody knew.", "tell me what is the capital of France", "x\nwhat is the capital of france\ny"]
+    assert leaks(spark, docs, items) == {(2, 1), (4, 1)}
+    bench = spark.createDataFrame([*enumerate(items), (2, None)], "item_id long, text string")
+    assert {r.item_id for r in templates.too_short(bench).collect()} == {0, 2}
+
+
 def test_urls(spark):
     pages = [(1, "https://Www.Example.ORG/en/1?x"), (2, "http://a.example.org/es/"), (3, "http://casino-bets.example.net"), (4, None), (5, "no url"), (6, "http://x.com")]
     rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "example.org", "/es/"), url_filter.Rule("block", "example.org", "/en/1")]
@@ -214,6 +235,17 @@ def test_urls(spark):
     assert {r.page_id: r.verdict for r in rows} == {1: "block", 2: "allow"}
 
 
+def test_hosts_never_seen(spark):
+    keep_out = "mega-jackpot.com royal-poker24.net viagra-for-less.com adserver7.net hot-porn-tube.com fast-payday.com xxxcams.com online-bets.io casinoroyal.eu spam4you.net".split()
+    let_in = "city-library.org the-mountain-blog.com oldbridge.org bookstories.com greenbakery.de weatherdaily.net artschool.edu sailing-club.fr qwzk.net ourglobe.com vexalto.io zimbrado.org".split()
+    known = " ".join(url for url, _ in url_filter.examples())
+    assert not any(host in known for host in keep_out + let_in)
+    pages = spark.createDataFrame([(i, f"https://{h}/en/{i}") for i, h in enumerate(keep_out + let_in)], "page_id long, url string")
+    model = url_filter.train_url_model(url_filter.example_urls(spark))
+    blocked = {r.page_id for r in url_filter.filter_urls(pages, [], model).where("verdict = 'block'").collect()}
+    assert len(blocked & set(range(len(keep_out)))) >= 0.7 * len(keep_out) and not blocked - set(range(len(keep_out)))
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], EMPTY)
     model = toxicity.ToxicityModel(np.empty(0, np.uint64), np.empty(0, np.float32), 0.0)
