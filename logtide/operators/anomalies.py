@@ -47,14 +47,12 @@ def _span(df: DataFrame, col: str) -> tuple[int, int] | None:
 
 def _minutes_per_hour_of_day(first_minute: int, last_minute: int) -> dict[int, int]:
     """How many minutes of ``[first, last]`` fall in each UTC hour of day."""
-    counts = {h: 0 for h in range(24)}
-    hour = first_minute // 60
-    while hour * 60 <= last_minute:
-        lo = max(first_minute, hour * 60)
-        hi = min(last_minute, hour * 60 + 59)
-        counts[hour % 24] += hi - lo + 1
-        hour += 1
-    return counts
+
+    def before(minute: int, hour: int) -> int:
+        days, rest = divmod(minute, 1440)
+        return 60 * days + min(max(rest - 60 * hour, 0), 60)
+
+    return {h: before(last_minute + 1, h) - before(first_minute, h) for h in range(24)}
 
 
 def traffic_anomalies(
@@ -82,7 +80,7 @@ def traffic_anomalies(
         ).limit(0)
     per_hod = _minutes_per_hour_of_day(*span)
     m_lookup = F.create_map(*[x for h, m in per_hod.items() for x in (F.lit(h), F.lit(m))])
-    hod = (F.floor(F.col("minute") / 60) % 24).cast("int")
+    hod = F.pmod(F.floor(F.col("minute") / 60), F.lit(24)).cast("int")
     panes = panes.withColumn("hod", hod)
     c = F.col("count").cast("decimal(38,0)")
     stats = panes.groupBy("endpoint", "hod").agg(F.sum(c).alias("s1"), F.sum(c * c).alias("s2"))
