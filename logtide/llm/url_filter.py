@@ -40,24 +40,28 @@ WELCOME = (
 ).split()
 
 
-def examples() -> list[tuple[str, int]]:
+def nameless(i: int) -> str:
+    """A name that means nothing: letters by a rule."""
+    return "".join(chr(97 + (7 * i + 3 * j * j + i * j) % 26) for j in range(4 + i % 6))
+
+
+def examples(strangers: int = 800) -> list[tuple[str, int]]:
     """Made-up URLs to keep out (1) and to let in (0).
 
-    Each word names several hosts, alone and beside others.  As many names again mean nothing, as
-    brands do: letters never seen are no reason to keep a host out.  Paths are alike
-    on both sides, so that they say nothing.
+    Each word names several hosts, alone and beside others.  The names of ``strangers`` mean
+    nothing, as brands do: letters never seen are no reason to keep a host out.  Both
+    sides have the same few beginnings, domains and paths, so that these say nothing.
     """
-    brand = lambda n: "".join(c + "aeiou"[(n // 7 ** k + k) % 5] + "nrstl"[(n + k) % 5] * (n % (k + 2) == 0) for k, c in enumerate("bdfghklmnprstvwz"[(5 * n + 3 * k) % 16] for k in range(2 + n % 3)))
-    names = [brand(n) for n in range(len(UNWANTED) + len(WELCOME))]
-    paths, tops, out = ("", "/en/{n}", "/de/{n}.html", "/index.html?id={n}", "/{n}/"), ("example", "net", "com", "org"), []
-    for label, words in ((1, UNWANTED), (0, [*WELCOME, *names])):
+    paths, tops, fronts = ("", "/en/{n}", "/de/{n}.html", "/index.html?id={n}", "/{n}/"), ("example", "net", "com", "org"), ("", "www.", "m.", "blog.")
+    hosts = [(nameless(i), 0) for i in range(strangers)]
+    for label, words in ((1, UNWANTED), (0, WELCOME)):
         for i, word in enumerate(words):
-            for k in range(8 if label else 3):
-                beside = (WELCOME if k % 2 else names)[(i * 5 + k * 17) % len(WELCOME)]
-                host = (f"www.{word}", f"{beside}-{word}", f"m.{word}{beside}", f"{word}-{beside}{i}")[k % 4]
-                n = 7 * i + k
-                out.append((f"https://{host}.{tops[n % 4]}{paths[n % 5].format(n=100 + 37 * n)}", label))
-    return out
+            for k in range(8 if label else 4):
+                beside = WELCOME[(5 * i + 17 * k) % len(WELCOME)] if k % 2 else nameless(9 * i + k)
+                hosts.append(((word, f"{beside}-{word}", f"{word}{beside}", f"{word}-{beside}")[k % 4], label))
+    turn = lambda items, i, by: items[i * by // 7 % len(items)]
+    path = lambda i: turn(paths, i, 9).format(n=100 + 137 * (i % 6))
+    return [(f"https://{turn(fronts, i, 11)}{host}.{turn(tops, i, 13)}{path(i)}", label) for i, (host, label) in enumerate(hosts)]
 
 
 def host_of(url: Column) -> Column:
@@ -72,10 +76,10 @@ def path_of(url: Column) -> Column:
 
 
 def _buckets(host: Column, path: Column, size: int, buckets: int) -> Column:
-    """Hash buckets of the distinct character n-grams of host and path."""
+    """Hash buckets of the distinct character n-grams of host and path; all digits are alike."""
 
     def grams(text: Column, mark: str) -> Column:
-        padded = F.concat(F.lit("^"), text, F.lit("$"))
+        padded = F.concat(F.lit("^"), F.translate(text, "123456789", "000000000"), F.lit("$"))
         at = F.sequence(F.lit(1), F.greatest(F.length(padded) - (size - 1), F.lit(1)))
         return F.transform(at, lambda i: F.concat(F.lit(mark), F.substring(padded, i, F.lit(size))))
 
@@ -106,15 +110,14 @@ def train_url_model(labelled: DataFrame, size: int = 4, buckets: int = 8192, pen
 
 
 def filter_urls(
-    pages: DataFrame, rules: Sequence[Rule], model: tuple[float, list[float]], size: int = 4, block_from: float = 0.88
+    pages: DataFrame, rules: Sequence[Rule], model: tuple[float, list[float]], size: int = 4, block_from: float = 0.7
 ) -> DataFrame:
     """Host, path, deciding rule, score and verdict of every URL.
 
     ``pages`` has ``page_id`` and ``url``; other columns are ignored and
     repeated rows are kept.  A null URL, or one without ``://``, has an empty
     host and path and is judged by the classifier.  Of several fitting rules
-    the longest decides, of equally long ones the first in order of text.  Hosts of
-    which the classifier knows no letters score up to 0.85, so ``block_from`` is above that.
+    the longest decides, of equally long ones the first in order of text.
     """
     intercept, weights = model
     weight = F.lit(weights)
