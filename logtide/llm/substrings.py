@@ -1,29 +1,40 @@
 """Removal of passages that an earlier document holds, by suffix trees.
 
 The suffixes of all documents (one from every word on) would form one tree; a
-repeated passage is the path to an inner node of it.  Three things keep it
-small.  Only suffixes near a repeated anchor are kept: every window of words has
-one anchor, its least short run by hash, and a window can only repeat where its
-anchor does.  The tree is cut by prefixes into groups of bounded size: where many
-suffixes start with a word, the prefix is made longer.  And it is built
-only as deep as the shortest passage that counts.
+repeated passage is the path to an inner node of it.  Spark builds that tree in
+groups that fit in memory:
+
+- A suffix belongs to the group of its anchor, the least short run (by hash) of the
+  words it starts with.  Suffixes that start alike have one anchor, and
+  neighbours mostly share theirs, so they travel as one stretch of words.
+- Groups that only one document is in have no repeat and are left out.
+- Where too many suffixes have one anchor, the whole passage they start with
+  takes its place, which splits the group.
+
+A task sorts the suffixes of a few groups at a time by their words.  Neighbours
+in that order with a long enough common prefix are below one deep inner node.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtide.llm.words import Words, chunks, window_codes, window_starts
+from logtide.llm.key_filter import KeyFilter
+from logtide.llm.words import Words, chunks, mix, window_codes, window_starts
+from logtide.sinks.staging import stage
 
 #: Words of an anchor.
 ANCHOR = 5
-#: Longest prefix that is counted, and the hash bits it is counted by.
-PREFIX, BITS = 4, 12
-#: Bytes of text whose equal suffixes are merged before they leave a task.
+#: Most suffixes in a stretch; the low bits of its number say which of them repeat.
+SPAN = 9
+#: Bytes of text whose equal stretches are merged before they leave a task.
 BATCH_BYTES = 1 << 24
 
 
@@ -36,153 +47,196 @@ def window_anchors(codes: np.ndarray, starts: np.ndarray, window: int) -> np.nda
         step = min(have, width - have)
         least = np.minimum(least[:-step], least[step:])
         have += step
-    return least[starts] if len(starts) else np.empty(0, np.uint64)
+    return mix(least[starts]) if len(starts) else np.empty(0, np.uint64)
+
+
+@dataclass
+class Stretches:
+    """Neighbouring suffixes of one group: ``size`` of them, from word ``start`` of text ``of`` on."""
+
+    start: np.ndarray
+    size: np.ndarray
+    of: np.ndarray
+    group: np.ndarray
+    #: Hash of the words in the stretch, with ``SPAN`` zero bits at its end.
+    number: np.ndarray
+
 
+def stretches(words: Words, window: int, shared: KeyFilter | None = None, crowded: KeyFilter | None = None) -> Stretches:
+    """Suffixes of at least ``window`` words (of ``shared`` groups only); those of ``crowded`` groups stand alone."""
+    codes, starts = words.codes(), window_starts(words.first, window)
+    group, paths = window_anchors(codes, starts, window), window_codes(codes, window)
+    if shared and len(starts):
+        near = shared.may_hold(group)
+        starts, group = starts[near], group[near]
+    n = len(starts)
+    alone = crowded.may_hold(group) if crowded and n else np.zeros(n, bool)
+    group = np.where(alone, paths[starts], group)
+    new = np.append(True, (starts[1:] != starts[:-1] + 1) | (group[1:] != group[:-1]))[:n]
+    place = np.arange(n) - np.maximum.accumulate(np.where(new, np.arange(n), 0))
+    at = np.flatnonzero(alone | (place % min(SPAN, window) == 0))
+    size, start = np.diff(np.append(at, n)), starts[at]
+    number = mix(paths[start] + paths[start + size - 1] * np.uint64(3) + size.astype(np.uint64))
+    return Stretches(start, size, words.text_of[start], group[at], number >> np.uint64(SPAN) << np.uint64(SPAN))
 
-def _pairs(of: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each code once per text."""
-    order = np.lexsort((codes, of))
-    of, codes = of[order], codes[order]
-    new = np.append(True, (of[1:] != of[:-1]) | (codes[1:] != codes[:-1]))[: len(of)]
-    return of[new], codes[new]
 
+def gather(start: np.ndarray, size: np.ndarray) -> np.ndarray:
+    """start[0], start[0] + 1, ... (size[0] of them), then the same from start[1] on, and so forth."""
+    before = np.cumsum(size) - size
+    return np.arange(int(size.sum())) + np.repeat(start - before, size)
 
-def _rows(part: pa.RecordBatch, of: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
-    values = [pa.array(x.view(np.int64) if x.dtype == np.uint64 else x) for x in columns.values()]
-    return pa.RecordBatch.from_arrays([part.column("doc_id").take(pa.array(of)), *values], names=["doc_id", *columns])
 
+def _first_of_equal(*keys: np.ndarray) -> np.ndarray:
+    """Whether each row of sorted ``keys`` differs from the row before."""
+    n = len(keys[0])
+    return np.append(True, np.logical_or.reduce([k[1:] != k[:-1] for k in keys]))[:n]
 
-def _several(batches):
-    """Rows of keys that occur in more than one document; all rows of a key are in one partition."""
-    found = list(batches)
-    if found:
-        table = pa.Table.from_batches(found)
-        key, doc = (table.column(c).to_numpy() for c in ("anchor", "doc_id"))
-        order = np.lexsort((doc, key))
-        key, doc = key[order], doc[order]
-        group = np.cumsum(np.append(True, key[1:] != key[:-1])) - 1
-        change = np.append(False, (key[1:] == key[:-1]) & (doc[1:] != doc[:-1]))
-        yield from table.take(pa.array(np.sort(order[np.bincount(group, weights=change)[group] > 0]))).to_batches()
+
+def _least(values: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """The least value of each run that starts where ``new`` is true, for all its rows."""
+    return np.minimum.reduceat(values, np.flatnonzero(new))[np.cumsum(new) - 1] if len(values) else values
+
+
+def _signed(values: np.ndarray) -> pa.Array:
+    return pa.array(values.astype(np.uint64).view(np.int64))
+
+
+def repeated_suffixes(words: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Which suffixes share all their words with one of a smaller document.
+
+    ``words`` has a row of word codes for each suffix, down to the depth that counts.
+    """
+    order = np.lexsort(words.T[::-1])
+    sorted_words = words[order]
+    common = np.logical_and.accumulate(sorted_words[1:] == sorted_words[:-1], axis=1).sum(axis=1)  # with the suffix before
+    node = np.append(True, common < words.shape[1])[: len(order)]  # a deep inner node, or a leaf, starts here
+    found = np.empty(len(order), bool)
+    found[order] = docs[order] > _least(docs[order], node)
+    return found
 
 
-def prefix_counts(docs: DataFrame, window: int) -> np.ndarray:
-    """How many suffixes start with a prefix, by its length (1 to ``PREFIX`` words) and hash bucket."""
+def subtrees(batches: Iterator[pa.RecordBatch], window: int, group_rows: int) -> Iterator[pa.RecordBatch]:
+    """Stretches with the suffixes that repeat, from rows sorted by group; a few groups are in memory at once."""
+
+    def search(table: pa.Table) -> pa.RecordBatch:
+        doc, number, size = (table.column(c).to_numpy() for c in ("doc_id", "number", "size"))
+        text = table.column("words").combine_chunks()
+        text = text if isinstance(text, pa.Array) else pa.concat_arrays(text.chunks)
+        codes = np.frombuffer(b"".join(text.to_pylist()), np.uint32)
+        length = np.where(size > 0, size + window - 1, 0)
+        start = gather(np.cumsum(length) - length, size)
+        of = np.repeat(np.arange(len(doc)), size)
+        again = repeated_suffixes(codes[start[:, None] + np.arange(window)], doc[of])
+        which = np.zeros(len(doc), np.int64)
+        np.add.at(which, of[again], np.int64(1) << gather(np.zeros(len(doc), np.int64), size)[again])
+        hit = which > 0
+        return pa.RecordBatch.from_arrays([pa.array(doc[hit]), pa.array(number[hit] | which[hit])], names=["doc_id", "gone"])
+
+    held, rows = [], 0
+    for batch in batches:
+        settled = batch.column("words").is_null()
+        yield batch.filter(settled).select(["doc_id", "number"]).rename_columns(["doc_id", "gone"])
+        batch = batch.filter(pc.invert(settled))
+        if not batch.num_rows:
+            continue
+        held.append(batch)
+        rows += int(batch.column("size").to_numpy().sum())
+        if rows >= group_rows:
+            table = pa.Table.from_batches(held)
+            group = table.column("group").to_numpy()
+            whole = int(np.flatnonzero(group != group[-1])[-1]) + 1 if group[0] != group[-1] else 0
+            if whole:
+                yield search(table.slice(0, whole))
+                held = table.slice(whole).to_batches()
+                rows = int(table.slice(whole).column("size").to_numpy().sum())
+    if held:
+        yield search(pa.Table.from_batches(held))
+
+
+def shared_groups(spark: SparkSession, docs: DataFrame, window: int) -> DataFrame:
+    """Groups with suffixes of more than one document, and how many suffixes they have."""
 
     def count(batches):
-        total = np.zeros((PREFIX, 1 << BITS), np.int64)
         for part in chunks(batches):
-            words = Words(part.column("text"))
-            starts = window_starts(words.first, window)
-            for n in range(PREFIX if len(starts) else 0):
-                total[n] += np.bincount((window_codes(words.codes(), n + 1)[starts] >> np.uint64(64 - BITS)).astype(np.int64), minlength=1 << BITS)
-        place = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(total.ravel()[place])], names=["place", "suffixes"])
+            found = stretches(Words(part.column("text")), window)
+            doc = part.column("doc_id").to_numpy()[found.of]
+            order = np.lexsort((doc, found.group))
+            group, doc, size = found.group[order], doc[order], found.size[order]
+            at = np.flatnonzero(_first_of_equal(group))
+            last = np.append(at[1:], len(group))[: len(at)] - 1
+            total = np.add.reduceat(size, at) if len(at) else size
+            yield pa.RecordBatch.from_arrays(
+                [_signed(group[at]), pa.array(doc[at]), pa.array(doc[last]), pa.array(total)], names=["group", "least", "most", "suffixes"]
+            )
 
-    counted = docs.select("text").mapInArrow(count, "place long, suffixes long")
-    table = counted.groupBy("place").agg(F.sum("suffixes").alias("suffixes")).toArrow()  # at most PREFIX * 2 ** BITS rows
-    out = np.zeros(PREFIX << BITS, np.int64)
-    out[table.column("place").to_numpy()] = table.column("suffixes").to_numpy()
-    return out.reshape(PREFIX, 1 << BITS)
+    counted = docs.mapInArrow(count, "group long, least long, most long, suffixes long").groupBy("group")
+    counted = counted.agg(F.min("least").alias("least"), F.max("most").alias("most"), F.sum("suffixes").alias("suffixes"))
+    return stage(spark, counted.where("least < most").select("group", "suffixes"), "suffix-groups")
 
 
-def remove_repeats(docs: DataFrame, window: int = 13, group_rows: int = 2_000_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 13, group_rows: int = 200_000) -> DataFrame:
     """Words left of each document once passages of smaller ``doc_id`` are removed.
 
-    A word goes when a run of ``window`` words around it also starts in a
-    document with a smaller ``doc_id``.  ``docs`` has ``doc_id`` and ``text``;
+    A word goes when a run of ``window`` words (``ANCHOR`` at least) around it also
+    starts in a document with a smaller ``doc_id``.  ``docs`` has ``doc_id`` and ``text``;
     other columns are ignored and each row comes back.  Rows of one ``doc_id``
     do not count against each other, null texts have no words, and rows without a
     ``doc_id`` are left whole.  Returns ``doc_id``, ``n_words``, ``n_removed`` and
-    ``kept`` (UTF-8 of the kept words, joined by one space).  A prefix group holds
-    about ``group_rows`` suffixes at most, unless they all start alike.
+    ``kept`` (UTF-8 of the kept words, joined by one space).  Groups of more than
+    ``group_rows`` suffixes are split.
     """
-    counts = prefix_counts(docs, window)
+    spark = docs.sparkSession
     named = docs.select("doc_id", "text").where("doc_id is not null")
-    texts = named.repartition("doc_id")  # one exchange, read by both joins
-
-    def anchors(batches):
-        for part in chunks(batches):
-            words = Words(part.column("text"))
-            starts = window_starts(words.first, window)
-            of, found = _pairs(words.text_of[starts], window_anchors(words.codes(), starts, window))
-            yield _rows(part, of, anchor=found)
+    groups = shared_groups(spark, named, window)
+    shared, crowded = KeyFilter(groups, "group"), KeyFilter(groups.where(F.col("suffixes") > group_rows), "group")
 
     def suffixes(batches):
-        """Suffixes that may repeat.  What a smaller document of the same batch repeats is settled here (group: null)."""
+        """Stretches of shared groups. One that a smaller document of the same batch holds is settled here (no words)."""
         for large in chunks(batches, limit=BATCH_BYTES):
-            table = pa.Table.from_batches([suffixes_of(x) for x in chunks([large])])
-            path, doc, start = (table.column(c).to_numpy() for c in ("path", "doc_id", "start"))
-            n = len(doc)
-            order = np.lexsort((doc, path))
-            by_path, by_doc = path[order], doc[order]
-            same = np.append(False, by_path[1:] == by_path[:-1])[:n]
-            again = same & np.append(False, by_doc[1:] == by_doc[:-1])[:n]
-            least = by_doc[np.maximum.accumulate(np.where(same, 0, np.arange(n)))]
-            settled, fresh = np.zeros(n, bool), np.zeros(n, bool)
-            settled[order] = by_doc > least
-            fresh[order] = ~again
-            # of settled windows in a row, as many as cover the same words
-            follows = np.append(False, settled[1:] & settled[:-1] & (doc[1:] == doc[:-1]) & (start[1:] == start[:-1] + 1))[:n]
-            place = np.arange(n) - np.maximum.accumulate(np.where(follows, 0, np.arange(n)))
-            needed = settled & ((place % window == 0) | ~np.append(follows[1:], False)[:n])
-            for i, name in ((1, "group"), (2, "head")):
-                table = table.set_column(i, name, pa.array(table.column(name).to_numpy(), mask=settled))
-            table = table.drop_columns(["start"])
-            yield from table.filter(pa.array(np.where(settled, needed, fresh))).to_batches()
-
-    def suffixes_of(part):
+            parts = [stretches_of(x) for x in chunks([large])]
+            table = pa.Table.from_batches(parts)
+            doc, number = table.column("doc_id").to_numpy(), table.column("number").to_numpy()
+            order = np.lexsort((doc, number))
+            by_doc, by_number = doc[order], number[order]
+            settled = by_doc > _least(by_doc, _first_of_equal(by_number))
+            once = _first_of_equal(by_number, by_doc)
+            fresh, known = order[once & ~settled], order[once & settled]
+            yield from table.take(pa.array(np.sort(fresh))).to_batches()
+            size = table.column("size").to_numpy()[known]
+            none = pa.nulls(len(known))
+            yield pa.RecordBatch.from_arrays(
+                [none.cast(pa.int64()), pa.array(doc[known]), pa.array(number[known] | ((1 << size) - 1)), pa.array(size), none.cast(pa.binary())],
+                names=table.column_names,
+            )
+
+    def stretches_of(part):
         words = Words(part.column("text"))
-        codes, starts = words.codes(), window_starts(words.first, window)
-        lists = part.column("anchors")
-        known_of = np.repeat(np.arange(len(part)), np.diff(lists.offsets.to_numpy()))
-        known = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-        of = words.text_of[starts]
-        # one number for text and anchor: windows are looked up among the anchors of their own text
-        near = np.isin(window_anchors(codes, starts, window) + of.astype(np.uint64), known + known_of.astype(np.uint64))
-        starts, of = starts[near], of[near]
-        if not len(starts):
-            empty = np.empty(0, np.int64)
-            return _rows(part, empty, group=empty, head=empty, path=empty, start=empty)
-        group, open_ = window_codes(codes, window)[starts], np.ones(len(starts), bool)
-        path = group.copy()
-        for n in range(PREFIX):
-            bucket = window_codes(codes, n + 1)[starts] >> np.uint64(64 - BITS)
-            small = open_ & (counts[n][bucket.astype(np.int64)] <= group_rows)
-            group[small] = bucket[small] + np.uint64(n << BITS)
-            open_ &= ~small
-        short = codes >> np.uint64(48)
-        head = sum(short[starts + i] << np.uint64(48 - 16 * i) for i in range(4))
-        return _rows(part, of, group=group, head=head, path=path, start=starts)
-
-    def subtrees(batches):
-        """Windows of suffixes below an inner node of full depth that a smaller document is below, too."""
-        found = list(batches)
-        if not found:
-            return
-        table = pa.Table.from_batches(found)
-        settled = table.column("group").is_null()
-        yield from table.filter(settled).select(["doc_id", "path"]).to_batches()
-        table = table.filter(pc.invert(settled))
-        doc = table.column("doc_id").to_numpy()
-        keys = [table.column(c).to_numpy().view(np.uint64) for c in ("path", "head", "group")]
-        order = np.lexsort((doc, *keys))
-        inner = np.append(False, np.logical_and.reduce([k[order][1:] == k[order][:-1] for k in keys]))[: len(doc)]
-        least = doc[order][np.maximum.accumulate(np.where(inner, 0, np.arange(len(order))))]
-        yield from table.select(["doc_id", "path"]).take(pa.array(order[doc[order] > least])).to_batches()
+        found = stretches(words, window, shared, crowded)
+        length = found.size + window - 1
+        codes = (words.codes() >> np.uint64(32)).astype(np.uint32)[gather(found.start, length)]
+        ends = np.append(0, np.cumsum(length * 4)).astype(np.int32)
+        text = pa.Array.from_buffers(pa.binary(), len(length), [None, pa.py_buffer(ends), pa.py_buffer(codes)])
+        doc = part.column("doc_id").take(pa.array(found.of))
+        return pa.RecordBatch.from_arrays(
+            [_signed(found.group), doc, _signed(found.number), pa.array(found.size), text], names=["group", "doc_id", "number", "size", "words"]
+        )
 
     def cut(batches):
         for part in chunks(batches):
             words = Words(part.column("text"))
-            lists = part.column("paths")
+            lists = part.column("gone")
             gone_of = np.repeat(np.arange(len(part)), np.diff(lists.offsets.to_numpy()))
             gone = lists.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
             change = np.zeros(len(words) + 1, np.int64)
-            starts = window_starts(words.first, window)
-            if len(gone) and len(starts):
-                paths = window_codes(words.codes(), window)[starts]
-                starts = starts[np.isin(paths + words.text_of[starts].astype(np.uint64), gone + gone_of.astype(np.uint64))]
-                change[starts] += 1
-                np.subtract.at(change, starts + window, 1)
+            if len(gone):
+                found = stretches(words, window, None, crowded)
+                # one number for text and stretch: stretches are looked up among those of their own text
+                key = mix(gone >> np.uint64(SPAN)) + gone_of.astype(np.uint64)
+                own = mix(found.number >> np.uint64(SPAN)) + found.of.astype(np.uint64)
+                for i in range(SPAN):
+                    start = found.start[np.isin(own, key[(gone >> np.uint64(i)) & np.uint64(1) == 1])] + i
+                    np.add.at(change, start, 1)
+                    np.subtract.at(change, start + window, 1)
             removed = np.cumsum(change[:-1]) > 0
             sums = np.concatenate(([0], np.cumsum(removed)))
             n_removed = np.diff(sums[words.first])
@@ -195,12 +249,10 @@ def remove_repeats(docs: DataFrame, window: int = 13, group_rows: int = 2_000_00
                 names=["doc_id", "n_words", "n_removed", "kept"],
             )
 
-    shared = named.mapInArrow(anchors, "doc_id long, anchor long").repartition("anchor").mapInArrow(_several, "doc_id long, anchor long")
-    shared = shared.groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    schema = "doc_id long, group long, head long, path long"
-    near = texts.join(shared, "doc_id").mapInArrow(suffixes, schema)
-    dealt = near.repartition(F.coalesce("group", F.xxhash64("path")))
-    gone = dealt.mapInArrow(subtrees, "doc_id long, path long").groupBy("doc_id").agg(F.collect_list("path").alias("paths"))
-    nameless = docs.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<bigint>").alias("paths"))
-    rows = texts.join(gone, "doc_id", "left").union(nameless)
+    found = named.mapInArrow(suffixes, "group long, doc_id long, number long, size long, words binary")
+    dealt = found.repartition(F.coalesce("group", "number")).sortWithinPartitions("group")
+    gone = dealt.mapInArrow(lambda rows: subtrees(rows, window, group_rows), "doc_id long, gone long")
+    gone = gone.groupBy("doc_id").agg(F.collect_list("gone").alias("gone"))
+    nameless = docs.where("doc_id is null").select("doc_id", "text", F.lit(None).cast("array<bigint>").alias("gone"))
+    rows = named.join(gone, "doc_id", "left").union(nameless)
     return rows.mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept binary")

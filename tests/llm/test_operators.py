@@ -74,12 +74,30 @@ def test_remove_repeats(docs, texts):
     for i, w in enumerate(words):
         gone = {k + d for k in range(len(w) - 12) if first[tuple(w[k : k + 13])] < i for d in range(13)}
         want[i * 3] = (len(w), len(gone), " ".join(x for k, x in enumerate(w) if k not in gone).encode())
-    for group_rows in (2_000_000, 5):
+    for group_rows in (200_000, 5):
         got = substrings.remove_repeats(docs, group_rows=group_rows).collect()
         assert {r.doc_id: (r.n_words, r.n_removed, bytes(r.kept)) for r in got} == want
     assert sum(n for _, n, _ in want.values()) > 100
 
 
+def test_repeated_suffixes():
+    """Only suffixes alike to their full depth are below one inner node."""
+    words = np.array([[1, 2, 3], [1, 2, 4], [1, 2, 3], [0, 2, 3], [1, 2, 3]], np.uint32)
+    assert substrings.repeated_suffixes(words, np.array([5, 1, 4, 1, 4])).tolist() == [True, False, False, False, False]
+    assert substrings.repeated_suffixes(words[:0], np.empty(0, np.int64)).tolist() == []
+
+
+def test_passage_in_every_document(spark):
+    """One passage in all texts, in a long one many times, and a text above the size worked on at once."""
+    passage = " ".join(f"p{i}" for i in range(20))
+    texts = [f"a{i} b{i} {passage} c{i}" for i in range(300)] + [" ".join([passage] * 400), " ".join(f"n{i}" for i in range(400_000)) + " " + passage]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    for group_rows in (200_000, 50):
+        removed = {r.doc_id: r.n_removed for r in substrings.remove_repeats(docs, group_rows=group_rows).select("doc_id", "n_removed").collect()}
+        # also where the passage follows itself, each word is in a window of the first text
+        assert removed == {i: 20 * (i > 0) for i in range(300)} | {300: 400 * 20, 301: 20}
+
+
 def test_repetition_rules(docs, texts):
     rows = {r.doc_id: r for r in repetition.repetition_rules(docs).collect()}
     for i, t in enumerate(texts):
