@@ -55,6 +55,11 @@ JOBS = {
     "scan_topic_batch": topic.scan_topic_batch,
     "first_n": topic.first_n,
     "schema_drift": topic.schema_drift,
+    "remove_resent_lines": topic.remove_resent_lines,
+    "repair_rejected_messages": topic.repair_rejected_messages,
+    "layer_parity": topic.layer_parity,
+    "host_comparison": traffic.host_comparison,
+    "release_comparison": traffic.release_comparison,
     "raw_history": topic.raw_history,
     "partition_offsets": topic.partition_offsets,
     "duplicate_payloads": topic.duplicate_payloads,

@@ -13,6 +13,8 @@ Three readings of the same topic:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,12 +58,13 @@ def access_events(topic: DataFrame, *, with_arrival: bool = False) -> DataFrame:
     return parsed.select(*cols).where(F.col("endpoint").isNotNull() & F.col("status").isNotNull())
 
 
-def quarantine_reasons(topic: DataFrame) -> DataFrame:
+def quarantine_reasons(topic: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Every message the insight jobs reject, with the first reason that applies:
     ``null_value``, ``bad_utf8``, ``not_json_object``, ``missing_endpoint``,
-    ``missing_status``.  Columns ``partition, offset, payload, reason``."""
+    ``missing_status``.  Columns ``partition, offset, payload, reason``, then those of
+    the topic in ``keep``."""
     text = decode_utf8(F.col("value"))
-    staged = with_access_struct(topic.select(*POSITION, F.col("value"), text.alias("payload")), F.col("payload"))
+    staged = with_access_struct(topic.select(*POSITION, *keep, F.col("value"), text.alias("payload")), F.col("payload"))
     s = F.col("_e")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
@@ -70,7 +73,7 @@ def quarantine_reasons(topic: DataFrame) -> DataFrame:
         .when(s["endpoint"].isNull(), F.lit("missing_endpoint"))
         .when(s["status"].isNull(), F.lit("missing_status"))
     )
-    return staged.select(*POSITION, "payload", reason.alias("reason")).where(F.col("reason").isNotNull())
+    return staged.select(*POSITION, "payload", reason.alias("reason"), *keep).where(F.col("reason").isNotNull())
 
 
 def strict_stage(topic: DataFrame) -> DataFrame:

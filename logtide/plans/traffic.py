@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
+from logtide.config import scratch_dir
 from logtide.operators import anomalies as an
 from logtide.operators import clients as cl
 from logtide.operators import clusters as cu
-from logtide.operators import concurrency
+from logtide.operators import comparisons, concurrency
 from logtide.operators import events as ev
 from logtide.operators import journeys
 from logtide.operators import latency as la
@@ -16,6 +19,10 @@ from logtide.plans import tables
 from logtide.sinks.staging import stage
 
 
+#: The release that is compared with the day before it.
+RELEASE = dt.datetime(2026, 5, 5, tzinfo=dt.timezone.utc)
+
+
 def _events(spark: SparkSession, base: str) -> DataFrame:
     return ev.access_events(tables.access_topic(spark, base))
 
@@ -146,6 +153,22 @@ def slow_clients(spark: SparkSession, base: str) -> DataFrame:
     return ro.slow_clients(_events(spark, base))
 
 
-def route_normalisation(spark: SparkSession, base: str) -> DataFrame:
-    """Traffic per canonical route; the table of all variants is written to the shared folder first."""
-    return ro.routes(stage(spark, ro.route_variants(_events(spark, base)), "route-variants"))
+def route_normalisation(spark: SparkSession, base: str, variants: str | None = None) -> DataFrame:
+    """Traffic per canonical route.
+
+    The table of all endpoint texts with their routes is written to ``variants``, a folder that
+    does not exist yet (by default one under the checkpoint folder).
+    """
+    variants = variants or scratch_dir(spark, "routes") + "/variants"
+    ro.route_variants(_events(spark, base)).write.parquet(variants)
+    return ro.routes(spark.read.parquet(variants))
+
+
+def host_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Web hosts that fail more or answer slower than the others do on the same endpoints."""
+    return comparisons.host_comparison(comparisons.host_events(tables.log_lines(spark, base)))
+
+
+def release_comparison(spark: SparkSession, base: str, release: dt.datetime = RELEASE, hours: int = 24) -> DataFrame:
+    """Routes before and after a release: error shares, median latencies and how sure the change is."""
+    return comparisons.release_comparison(_events(spark, base), release, hours)
