@@ -12,6 +12,7 @@ JOBS = {
     "method_mix": insights.method_mix,
     "endpoint_method_errors": insights.endpoint_method_errors,
     "unknown_endpoints": insights.unknown_endpoints,
+    "suggest_categories": insights.suggest_categories,
     "console_sink": insights.console_sink,
     "minute_panes": windows.minute_panes,
     "sliding_count": windows.sliding_count,
@@ -79,6 +80,7 @@ JOBS = {
     "serving_lookup": serving.serving_lookup,
     "serving_scan": serving.serving_scan,
     "serving_audit": serving.serving_audit,
+    "live_dashboard": serving.live_dashboard,
     "upsert_serving_table": serving.upsert_serving_table,
     "decode_payload": steps.decode_payload,
     "require_fields": steps.require_fields,

@@ -109,8 +109,13 @@ def traffic_anomalies(spark: SparkSession, base: str) -> DataFrame:
 
 
 def request_forecast(spark: SparkSession, base: str) -> DataFrame:
-    """Each endpoint's forecast request count for the next event-time hour."""
-    return an.request_forecast(spark, _events(spark, base))
+    """Each endpoint's forecast request count for the next event-time hour.
+
+    Events dated over an hour after their arrival are left out: one wrong clock
+    would else move the forecast of every endpoint to its hour.
+    """
+    events = ev.access_events(tables.access_topic(spark, base), with_arrival=True)
+    return an.request_forecast(spark, events.where("ts <= arrival + interval 1 hour"))
 
 
 def endpoint_latency_trend(spark: SparkSession, base: str) -> DataFrame:

@@ -4,7 +4,8 @@ Each rotated file is immutable and arrives as one file of ``host, file,
 line_no, line`` rows.  The file stream source records which files it has
 read in the checkpoint, so after a stop the job resumes after the last fully
 sent file; the Parquet stand-in sink commits each micro-batch once.  With
-Kafka the sink is at-least-once.
+Kafka the sink is at-least-once, and the messages carry their file as key, so that
+the lines of a file stay in one topic partition, in order.
 """
 
 from __future__ import annotations
@@ -20,6 +21,19 @@ def log_messages(lines: DataFrame) -> DataFrame:
     return lines.select("host", "file", "line_no", F.encode(F.col("line"), "UTF-8").alias("value"))
 
 
+def in_file_order(messages: DataFrame) -> DataFrame:
+    """Keyed messages; one task sends all lines of a file, one after the other."""
+    key = F.concat_ws(":", "host", "file").cast("binary").alias("key")
+    return messages.repartition("host", "file").sortWithinPartitions("host", "file", "line_no").select(key, "value")
+
+
+def _to_kafka(messages: DataFrame, kafka: dict[str, str], topic: str):
+    def send(batch: DataFrame, _: int) -> None:
+        in_file_order(batch).write.format("kafka").options(**kafka).option("topic", topic).save()
+
+    return messages.writeStream.foreachBatch(send)
+
+
 def start_ingest(
     spark: SparkSession,
     *,
@@ -37,7 +51,7 @@ def start_ingest(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     msgs = log_messages(reader.parquet(source_path))
     if kafka is not None:
-        writer = msgs.select(F.col("value")).writeStream.format("kafka").options(**kafka).option("topic", topic)
+        writer = _to_kafka(msgs, kafka, topic)
     else:
         writer = msgs.writeStream.format("parquet").option("path", sink_path)
     writer = writer.option("checkpointLocation", checkpoint)
@@ -90,7 +104,7 @@ def start_text_ingest(
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     msgs = log_messages(lines_of_text_files(reader.load(root).select("value", "_metadata"), root))
     if kafka is not None:
-        writer = msgs.select(F.col("value")).writeStream.format("kafka").options(**kafka).option("topic", topic)
+        writer = _to_kafka(msgs, kafka, topic)
     else:
         writer = msgs.writeStream.format("parquet").option("path", sink_path)
     writer = writer.option("checkpointLocation", checkpoint)

@@ -186,6 +186,22 @@ def test_streaming_insights_restart(spark, small, workdir):
     assert _same(si.current_insights(spark, f"{workdir}/res", dim), full)
 
 
+def test_lines_stay_in_file_order(spark):
+    from pyspark.sql import functions as F
+
+    lines = spark.range(3000).select(
+        F.concat(F.lit("h"), F.col("id") % 2).alias("host"), F.concat(F.lit("f"), F.col("id") % 5).alias("file"),
+        (3000 - F.col("id")).alias("line_no"), F.lpad((3000 - F.col("id")).cast("string"), 5, "0").alias("line"),
+    )
+    sent = ingest.in_file_order(ingest.log_messages(lines.repartition(7))).select(F.spark_partition_id().alias("task"), "key", "value").collect()
+    tasks, files = {}, {}
+    for r in sent:
+        tasks.setdefault(bytes(r.key), set()).add(r.task)
+        files.setdefault(bytes(r.key), []).append(bytes(r.value))
+    assert len(files) == 10 and len(sent) == 3000
+    assert all(len(t) == 1 for t in tasks.values()) and all(v == sorted(v) for v in files.values())
+
+
 def test_ingest_raw_text_files(spark, workdir):
     # made-up rotated log files: a blank line, noise, a cut-off last line
     root = f"{workdir}/logs"
