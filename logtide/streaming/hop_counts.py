@@ -49,6 +49,7 @@ def _mark(spark: SparkSession, batch: DataFrame, batch_id: int, path: str, parti
             fs.move(spark, f"{path}/new/{batch_id:09d}", target)  # all files of a batch appear at once
         greatest = spark.read.schema(MARKED).parquet(target).agg(F.max(F.unix_millis("ts"))).first()[0]
         known = [t for t in (greatest, turn.progress.greatest) if t is not None]
+        order.keep_waiting(turn, state)
         order.commit(spark, turn, state, max(known, default=None))
     finally:
         strict.unpersist()

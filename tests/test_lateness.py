@@ -218,3 +218,26 @@ def test_silent_partitions():
     assert seen.bound([0, 1, 2], 9_500, 10_000) == 50
     assert seen.bound([0, 1, 2], 5_000, 10_000) == 90
     assert order.Progress().bound([], 5, 10) is None
+
+
+def test_backlog_files_follow_arrival_order(spark, real_topic, by_partition, workdir):
+    import glob
+    import os
+
+    from logtide.sources.topic import cut_backlog
+
+    cut_backlog(spark, by_partition, f"{workdir}/cut", 300)
+    files = sorted(glob.glob(f"{workdir}/cut/*.parquet"), key=os.path.getmtime)
+    assert len({os.path.getmtime(f) for f in files}) == len(files) > 3
+    read = [[tuple(r) for r in spark.read.parquet(f).select("timestamp", "partition", "offset").collect()] for f in files]
+    assert max(map(len, read)) <= 300
+    rows = [r for part in read for r in part]
+    assert rows == sorted(rows) and len(rows) == real_topic.count()
+
+
+def test_watermark_of_few_rows(spark, real_topic):
+    strict = ev.strict_events(real_topic).persist()
+    for seed in (None, F.lit(strict.agg(F.percentile_approx("t", 0.5)).first()[0])):
+        a = lt.with_watermark(strict, seed)
+        b = lt.with_watermark(strict, seed, few=True).select(*a.columns)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
