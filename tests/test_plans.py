@@ -40,6 +40,8 @@ def test_strict_parse_once(spark, base):
 
     p = plan_of(ev.strict_events(tables.access_topic(spark, base)))
     assert p.count("parseJson") == 1
+    # filters use the fields that were read, and do not read them again
+    assert not [line for line in p.splitlines() if "Filter" in line and "variant" in line.lower()]
 
 
 def test_serving_lookup_pushes_key_filter(spark, base):
