@@ -40,7 +40,10 @@ def _mark(spark: SparkSession, batch: DataFrame, batch_id: int, path: str, parti
     state = f"{path}/state"
     if order.committed(spark, state, batch_id + 1):
         return
-    strict = ev.strict_events(spread(spark, batch)).persist()
+    strict = ev.strict_events(spread(spark, batch))
+    for c in ("ts_text", "method", "source_ip"):  # the statement does not count by them
+        strict = strict.withColumn(c, F.lit(None).cast("string"))
+    strict = strict.persist()
     try:
         turn = order.take_turn(spark, strict, state, batch_id, partitions, idle_ms)
         target = f"{path}/events/{batch_id:09d}"

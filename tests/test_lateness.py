@@ -241,3 +241,10 @@ def test_watermark_of_few_rows(spark, real_topic):
         a = lt.with_watermark(strict, seed)
         b = lt.with_watermark(strict, seed, few=True).select(*a.columns)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_state_of_sql_counts_is_narrow(spark, real_topic, workdir):
+    hop_counts._mark(spark, real_topic, 0, workdir, partitions=[10**6])  # a partition that never comes: all events wait
+    held = spark.read.parquet(f"{workdir}/state/v=000001/held")
+    assert held.count() == ev.strict_events(real_topic).count()
+    assert held.where("ts_text IS NOT NULL OR method IS NOT NULL OR source_ip IS NOT NULL").count() == 0
