@@ -126,6 +126,7 @@ def test_archive(spark, workdir):
     dim = tables.dimension(spark, data_dir("sf0.001"))
     again, before = (insights.endpoint_insights(ev.access_events(m), dim) for m in (kept, messages))
     assert again.exceptAll(before).count() == 0
+    messages.unpersist()  # plans of later tests would read the cached topic
 
 
 def test_schema_drift(spark):
